@@ -11,23 +11,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.functions.json_lines import is_single_object, parse_object, parsed_ok
-from studyhall.functions.scalars import (
-    decode_regsource,
-    int_or_zero,
-    mask_name,
-    mask_phone,
-    redact_password,
-    score1,
-    strip_ws,
-)
+from studyhall.functions import sql_text as sql
+from studyhall.functions.scalars import score1, strip_ws
 from studyhall.sources.specs import (
     ANSWER_COLUMNS,
     ANSWER_ID_COLUMNS,
     LINE_SPECS,
+    RAW_SCHEMAS,
     Field,
     LogSpec,
 )
@@ -37,8 +31,15 @@ REASON_BAD_NUMBER = "bad_number"
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw input table (one Parquet file or folder per table)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A raw input table (one Parquet file or folder per table).
+
+    Known tables are read with their declared schema, which skips footer-based
+    schema inference on every read.
+    """
+    reader = spark.read
+    if name in RAW_SCHEMAS:
+        reader = reader.schema(RAW_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
@@ -49,34 +50,29 @@ def raw_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
     return df.select("line")
 
 
-def _raw_value(parsed: Column, f: Field) -> Column:
-    values = [parsed.getField(k) for k in f.json_keys]
-    return values[0] if len(values) == 1 else F.coalesce(*values)
-
-
-def _typed(raw: Column, f: Field) -> Column:
-    kind = f.kind
-    if kind == "text":
-        return raw
-    if kind == "trim":
-        return strip_ws(raw)
-    if kind == "int":
-        return int_or_zero(raw)
-    if kind == "int32":
-        return int_or_zero(raw).try_cast("int")
-    if kind == "score":
-        return score1(raw)
-    if kind == "score0":
-        return F.when(raw.isNull(), F.lit(0).cast("decimal(10,1)")).otherwise(score1(raw))
-    if kind == "name_mask":
-        return mask_name(raw)
-    if kind == "phone_mask":
-        return mask_phone(raw)
-    if kind == "password":
-        return redact_password(raw)
-    if kind == "regsource_name":
-        return decode_regsource(strip_ws(raw))
-    raise ValueError(f"unknown field kind {kind!r} for {f.name}")
+def _raw_value(f: Field) -> str:
+    values = [f"_j.{sql.quote_ident(k)}" for k in f.json_keys]
+    return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
+
+
+_TYPED_SQL = {
+    "text": lambda x: x,
+    "trim": sql.strip_ws,
+    "int": sql.int_or_zero,
+    "int32": lambda x: f"try_cast({sql.int_or_zero(x)} AS INT)",
+    "score": sql.score1,
+    "score0": sql.score1_or_zero,
+    "name_mask": sql.mask_name,
+    "phone_mask": sql.mask_phone,
+    "password": sql.redact_password,
+    "regsource_name": sql.decode_regsource,
+}
+
+
+def _typed_sql(f: Field) -> str:
+    if f.kind not in _TYPED_SQL:
+        raise ValueError(f"unknown field kind {f.kind!r} for {f.name}")
+    return _TYPED_SQL[f.kind](_raw_value(f))
 
 
 def parse_lines(lines: DataFrame, spec: LogSpec, line_col: str = "line") -> DataFrame:
@@ -84,26 +80,21 @@ def parse_lines(lines: DataFrame, spec: LogSpec, line_col: str = "line") -> Data
 
     ``_reason`` is ``not_object`` when the trimmed line is not exactly one JSON
     object, else ``bad_number`` when an int field is present but not numeric.
+    The typed projection is generated as SQL text from the field spec.
     """
     keys = [k for f in spec.fields for k in f.json_keys]
     trimmed = lines.select(F.col(line_col).alias("line"), strip_ws(F.col(line_col)).alias("_t"))
-    parsed = trimmed.select("line", "_t", parse_object(F.col("_t"), keys).alias("_j"))
-    j = F.col("_j")
-    typed = []
-    bad_numbers = []
-    for f in spec.fields:
-        raw = _raw_value(j, f)
-        value = _typed(raw, f)
-        typed.append(value.cast(f.spark_type).alias(f.name))
-        if f.kind in ("int", "int32"):
-            bad_numbers.append(raw.isNotNull() & value.isNull())
-    object_ok = parsed_ok(j) & is_single_object(F.col("_t"))
-    bad_number = reduce(lambda a, b: a | b, bad_numbers) if bad_numbers else F.lit(False)
-    reason = F.when(~object_ok, F.lit(REASON_NOT_OBJECT)).when(bad_number, F.lit(REASON_BAD_NUMBER))
-    return parsed.select("line", reason.alias("_reason"), *typed)
-
-
-def _rows_where(parsed: DataFrame, keep, cols: list[str]) -> DataFrame:
+    j = parse_object(F.col("_t"), keys)
+    parsed = trimmed.select("line", j.alias("_j"), is_single_object(F.col("_t")).alias("_one"))
+    parsed = parsed.select("line", "_j", (parsed_ok(F.col("_j")) & F.col("_one")).alias("_obj"))
+    typed = [f"CAST({_typed_sql(f)} AS {f.spark_type.simpleString()}) AS {sql.quote_ident(f.name)}" for f in spec.fields]
+    bad = [f"({_raw_value(f)} IS NOT NULL AND ({_typed_sql(f)}) IS NULL)" for f in spec.int_fields]
+    bad_number = " OR ".join(bad) if bad else "false"
+    reason = f"CASE WHEN NOT _obj THEN '{REASON_NOT_OBJECT}' WHEN {bad_number} THEN '{REASON_BAD_NUMBER}' END AS _reason"
+    return parsed.selectExpr("line", reason, *typed)
+
+
+def select_rows(parsed: DataFrame, keep, cols: list[str]) -> DataFrame:
     """``cols`` and ``_reason`` of the rows meeting ``keep(row)``, via a generator.
 
     A plain filter on ``_reason`` would be pushed below the projection that
@@ -114,11 +105,11 @@ def _rows_where(parsed: DataFrame, keep, cols: list[str]) -> DataFrame:
 
 
 def accepted(parsed: DataFrame, spec: LogSpec) -> DataFrame:
-    return _rows_where(parsed, lambda r: r["_reason"].isNull(), spec.columns).select(*spec.columns)
+    return select_rows(parsed, lambda r: r["_reason"].isNull(), spec.columns).select(*spec.columns)
 
 
 def rejected(parsed: DataFrame, spec: LogSpec) -> DataFrame:
-    bad = _rows_where(parsed, lambda r: r["_reason"].isNotNull(), ["line"])
+    bad = select_rows(parsed, lambda r: r["_reason"].isNotNull(), ["line"])
     return bad.select(F.lit(spec.source).alias("source"), F.col("line"), F.col("_reason").alias("reason"))
 
 

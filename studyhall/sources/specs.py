@@ -326,3 +326,16 @@ ANSWER_SCHEMA = T.StructType(
         for c in ANSWER_COLUMNS
     ]
 )
+
+# Declared schemas of the raw input tables.
+RAW_ANSWER_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType() if c in ANSWER_ID_COLUMNS else T.StringType(), True) for c in ANSWER_COLUMNS]
+)
+_LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
+RAW_SCHEMAS = {
+    "answer_log": RAW_ANSWER_SCHEMA,
+    "member_lines": _LINE_SCHEMA,
+    "reg_lines": _LINE_SCHEMA,
+    "payment_lines": _LINE_SCHEMA,
+    DIM_LOG_TABLE: T.StructType([T.StructField("log", T.StringType(), True), T.StructField("line", T.StringType(), True)]),
+}
