@@ -23,6 +23,7 @@ from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
 from studyhall.plans import quiz_dimensions as dims_plan
 from studyhall.plans import reports as report_plan
+from studyhall.plans.day_snapshot import day_dimensions
 from studyhall.sources import specs
 from studyhall.sources.loads import (
     distinct_answers,
@@ -197,18 +198,20 @@ def question_dimension(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY)
 
 
 def answer_detail(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
-    return detail_plan.build_answer_detail(spark, data_dir, day)
+    return detail_plan.answer_detail(detail_plan.day_answers(spark, data_dir, day), day_dimensions(spark, data_dir, day))
 
 
 def answer_detail_matched(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
-    return detail_plan.build_answer_detail(spark, data_dir, day, match_question=True)
+    dims = day_dimensions(spark, data_dir, day)
+    return detail_plan.answer_detail(detail_plan.day_answers(spark, data_dir, day), dims, match_question=True)
 
 
 # ------------------------------------------------------------------ reports
 
 
 def _base(spark: SparkSession, data_dir: str, day: str):
-    return detail_plan.build_weighted_answers(spark, data_dir, day)
+    dims = day_dimensions(spark, data_dir, day)
+    return detail_plan.weighted_answers(detail_plan.day_answers(spark, data_dir, day), dims), dims
 
 
 def paper_avg_score_time(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:

@@ -31,6 +31,7 @@ REJECTS_TABLE = "rejected_lines"
 REJECTS_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType(), True) for n in ("source", "line", "reason")]
 )
+SUMMARY_SCHEMA = "table string, dt string, dn string, rows bigint"
 HISTORY_TABLE = "payment_history"
 HISTORY_POINTER = "payment_history_current"
 HISTORY_SCHEMA = T.StructType(
@@ -137,14 +138,24 @@ def quiz_load_run(spark: SparkSession, data_dir: str, warehouse: str) -> DataFra
 
 
 def table_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataFrame:
+    """Rows written per table, day and site.
+
+    The summary is a few rows per table, so it is collected when the run ends
+    and returned as a fixed DataFrame: a later rerun that replaces the tables'
+    files does not invalidate it.
+    """
     parts = []
     for name in names:
         df = spark.read.option("basePath", table_path(warehouse, name)).parquet(table_path(warehouse, name))
-        parts.append(df.groupBy(F.col("dt").cast("string").alias("dt"), F.col("dn")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "dt", "dn", "rows"))
+        parts.append(
+            df.groupBy(F.col("dt").cast("string").alias("dt"), F.col("dn"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table"), "dt", "dn", "rows")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return spark.createDataFrame(out.collect(), SUMMARY_SCHEMA)
 
 
 def _warehouse_dimensions(spark: SparkSession, warehouse: str, day: str) -> dims_plan.QuizDimensions:
