@@ -49,6 +49,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
