@@ -32,6 +32,7 @@ from studyhall.sources.loads import (
     load_log,
     raw_table,
     rejected_lines as rejected_line_rows,
+    spread_if_few_splits,
 )
 from studyhall.sources.tables import checkpoint_root, write_table
 from studyhall.streaming import answers as streams
@@ -197,13 +198,17 @@ def question_dimension(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY)
     return dims_plan.build_question(spark, data_dir, day)
 
 
+def _spread_day_answers(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    return spread_if_few_splits(detail_plan.day_answers(spark, data_dir, day))
+
+
 def answer_detail(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
-    return detail_plan.answer_detail(detail_plan.day_answers(spark, data_dir, day), day_dimensions(spark, data_dir, day))
+    return detail_plan.answer_detail(_spread_day_answers(spark, data_dir, day), day_dimensions(spark, data_dir, day))
 
 
 def answer_detail_matched(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
     dims = day_dimensions(spark, data_dir, day)
-    return detail_plan.answer_detail(detail_plan.day_answers(spark, data_dir, day), dims, match_question=True)
+    return detail_plan.answer_detail(_spread_day_answers(spark, data_dir, day), dims, match_question=True)
 
 
 # ------------------------------------------------------------------ reports

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from studyhall.operators.joins import count_matches, site_join
 from studyhall.plans.quiz_dimensions import QuizDimensions, build_dimensions
-from studyhall.sources.loads import load_answers
+from studyhall.sources.loads import load_answers, spread_if_few_splits
 
 DETAIL_COLUMNS = (
     "userid courseid questionid useranswer istrue lasttime opertype paperid spendtime chapterid "
@@ -218,7 +218,8 @@ def answer_detail(answers: DataFrame, dims: QuizDimensions, match_question: bool
 
 
 def build_answer_detail(spark: SparkSession, data_dir: str, day: str, match_question: bool = False) -> DataFrame:
-    return answer_detail(day_answers(spark, data_dir, day), build_dimensions(spark, data_dir, day), match_question)
+    answers = spread_if_few_splits(day_answers(spark, data_dir, day))
+    return answer_detail(answers, build_dimensions(spark, data_dir, day), match_question)
 
 
 def weighted_answers(answers: DataFrame, dims: QuizDimensions, match_question: bool = False) -> DataFrame:

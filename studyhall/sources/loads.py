@@ -42,12 +42,24 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it has fewer splits.
+
+    A large input arrives as many file splits and is left as it is; a single
+    big file (one row group) would otherwise push a whole CPU-heavy stage -
+    JSON parsing, a wide fan-out join - through one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def raw_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
     """The raw lines of one log; dimension logs are picked out of ``dim_lines``."""
     df = raw_table(spark, data_dir, spec.table)
     if spec.log is not None:
-        df = df.where(F.col("log") == F.lit(spec.log))
-    return df.select("line")
+        # Dimension logs are small, fixed-size snapshots: filtered, not spread.
+        return df.where(F.col("log") == F.lit(spec.log)).select("line")
+    return spread_if_few_splits(df.select("line"))
 
 
 def _raw_value(f: Field) -> str:
