@@ -117,6 +117,14 @@ def member_profile(spark: SparkSession, data_dir: str, day: str = MEMBER_DAY) ->
     )
 
 
+def member_profile_typed(spark: SparkSession, data_dir: str, day: str = MEMBER_DAY) -> DataFrame:
+    """The member profile under the typed-reducer rules (see ``member_profile``)."""
+    t = _member_tables(spark, data_dir)
+    return member_plan.member_profile(
+        t["members"], t["registrations"], t["ads"], t["member_sites"], t["payments"], t["vip_levels"], day, variant="typed"
+    )
+
+
 def daily_member_payments(spark: SparkSession, data_dir: str, day: str = MEMBER_DAY) -> DataFrame:
     return member_plan.daily_member_payments(load_log(spark, data_dir, specs.PAYMENTS), load_log(spark, data_dir, specs.VIP_LEVELS), day)
 

@@ -75,17 +75,28 @@ def paper_distinct_users(answers: DataFrame) -> DataFrame:
     ).select("paperviewid", "users", "answers", *DAY_SITE)
 
 
-# Relative standard deviation of the HyperLogLog++ sketch (about 2%).
-DISTINCT_USERS_RSD = 0.02
+# log2 of the HLL sketch's register count: relative error about 0.8%; small
+# groups are counted exactly while the sketch is still a coupon list.
+DISTINCT_USERS_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
-def paper_distinct_users_approx(answer_log: DataFrame) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per paper view, day and site."""
+def paper_distinct_users_sketches(answer_log: DataFrame) -> DataFrame:
+    """Mergeable HLL sketches of the users of each paper view, day and site.
+
+    Sketches are built with partial aggregation (one small sketch per task and
+    group) and can be stored and unioned later, e.g. across days.
+    """
     return answer_log.groupBy("paperviewid", *DAY_SITE).agg(
-        F.approx_count_distinct("userid", DISTINCT_USERS_RSD).alias("users_approx")
-    ).select("paperviewid", "users_approx", *DAY_SITE)
+        F.hll_sketch_agg("userid", DISTINCT_USERS_LG_K).alias("users_sketch")
+    )
+
+
+def paper_distinct_users_approx(answer_log: DataFrame) -> DataFrame:
+    """Estimated distinct users per paper view, day and site."""
+    sketches = paper_distinct_users_sketches(answer_log)
+    return sketches.select("paperviewid", F.hll_sketch_estimate("users_sketch").alias("users_approx"), *DAY_SITE)
 
 
 def paper_score_quantiles_approx(answers: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ def member_profile(
     payments: DataFrame,
     vip_levels: DataFrame,
     day: str,
+    variant: str = "sql",
 ) -> DataFrame:
     """One 42-column row per member and site for ``day``.
 
@@ -71,7 +72,16 @@ def member_profile(
     least over the member's paid VIP levels.  Every other column comes from one
     joined row: earliest ``reg_createtime`` (NULL first), then lowest
     ``vip_id``, then the remaining columns ascending.
+
+    ``variant="typed"`` applies the rules of a typed per-member reducer
+    instead: a member without payments gets 0, ``vip_next_level`` comes from
+    the chosen row rather than being the greatest, and ``siteid`` / ``vip_id``
+    keep the registration's website id and the payment's VIP id even when no
+    website or VIP level matches.
     """
+    if variant not in ("sql", "typed"):
+        raise ValueError(f"unknown variant {variant!r}")
+    typed = variant == "typed"
     day = validate_day(day)
     m = members.where(F.col("dt") == F.lit(day)).drop("paymoney", "dt")
     reg = registrations.select(
@@ -108,6 +118,7 @@ def member_profile(
     paid_vip = (
         pay.select("uid", "dn", F.col("vip_id").alias("_pay_vip_id"))
         .join(vip.withColumnRenamed("vip_id", "_pay_vip_id").withColumn("vip_id", F.col("_pay_vip_id")), ["_pay_vip_id", "dn"], "left")
+        .withColumn("vip_id", F.col("_pay_vip_id") if typed else F.col("vip_id"))
         .drop("_pay_vip_id")
         .distinct()
     )
@@ -124,6 +135,8 @@ def member_profile(
         .join(site, ["_websiteid", "dn"], "left")
         .join(paid_vip, MEMBER, "left")
     )
+    if typed:
+        joined = joined.withColumn("siteid", F.col("_websiteid"))
     order = ["reg_createtime", "vip_id"]
     rest = [c for c in PROFILE_COLUMNS if c not in order + ["uid", "dn", "dt", "paymoney"]]
     first = joined.groupBy(*MEMBER).agg(F.min(F.struct(*order, *rest)).alias("_first"))
@@ -133,10 +146,11 @@ def member_profile(
     picked["vip_start_time"] = F.col("_min_vip_start_time")
     picked["vip_end_time"] = F.col("_max_vip_end_time")
     picked["vip_last_modify_time"] = F.col("_max_vip_last_modify_time")
-    picked["vip_next_level"] = F.col("_max_vip_next_level")
+    if not typed:
+        picked["vip_next_level"] = F.col("_max_vip_next_level")
     picked["uid"] = F.col("uid")
     picked["dn"] = F.col("dn")
-    picked["paymoney"] = F.col("paymoney")
+    picked["paymoney"] = F.coalesce(F.col("paymoney"), F.lit(0).cast(MONEY_TOTAL)) if typed else F.col("paymoney")
     picked["dt"] = F.lit(day)
     return out.select(*[picked[c].alias(c) for c in PROFILE_COLUMNS])
 
