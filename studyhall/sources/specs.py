@@ -80,6 +80,19 @@ class LogSpec:
         return self.int_fields[0].name
 
 
+def with_kinds(spec: LogSpec, **kinds: str) -> LogSpec:
+    """A copy of ``spec`` with some fields read under another kind.
+
+    Used to mask more personal data than the default three fields, e.g.
+    ``with_kinds(MEMBERS, email="name_mask", userip="password")``.
+    """
+    unknown = set(kinds) - set(spec.columns)
+    if unknown:
+        raise ValueError(f"{spec.name} has no fields {sorted(unknown)}")
+    fields = tuple(Field(f.name, kinds.get(f.name, f.kind), f.keys) for f in spec.fields)
+    return LogSpec(spec.name, spec.table, spec.log, fields, spec.partition_by)
+
+
 def _f(spec: str) -> tuple[Field, ...]:
     """Compact field list: ``name`` or ``name:kind`` or ``name:kind:key1|key2``."""
     out = []

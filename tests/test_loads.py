@@ -99,3 +99,11 @@ def test_rejected_reasons_by_source(spark, small_dir):
     counts = Counter((r.source, r.reason) for r in rej.collect())
     assert all(reason in ("not_object", "bad_number") for _, reason in counts)
     assert {s for s, _ in counts} <= {s.source for s in specs.LINE_SPECS}
+
+
+def test_extra_masks_through_the_spec(spark):
+    # A made-up member line with personal data.
+    line = '{"uid":"1","email":"ann@mail.example","userip":"10.0.0.1","fullname":"Ann","dt":"20240311","dn":"north"}'
+    spec = specs.with_kinds(specs.MEMBERS, email="name_mask", userip="password")
+    row = loads.accepted(loads.parse_lines(_lines(spark, [line]), spec), spec).first()
+    assert (row.email, row.userip, row.fullname) == ("axx", "******", "Axx")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from studyhall import jobs
 
 
@@ -28,3 +30,21 @@ def test_answer_scan_reads_only_needed_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "answer_log" in line and "FileScan" in line]
     assert scan and all("useranswer" not in line for line in scan)
+
+
+def test_day_filter_reaches_the_answer_scan(spark, small_dir):
+    plan = _plan(jobs.paper_pass_rate(spark, small_dir))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "answer_log" in line]
+    assert scans and all("EqualTo(dt," in line for line in scans)
+
+
+def test_warehouse_reads_prune_day_partitions(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from studyhall.sources import loads, specs
+    from studyhall.sources.tables import read_table, write_table
+
+    write_table(loads.load_answers(spark, small_dir), scratch, "answers")
+    df = read_table(spark, scratch, "answers", specs.ANSWER_SCHEMA).where(F.col("dt") == "20240311")
+    plan = _plan(df)
+    assert re.search(r"PartitionFilters: \[isnotnull\(dt#\d+\), \(dt#\d+ = 20240311\)\]", plan)
