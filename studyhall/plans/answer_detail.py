@@ -243,8 +243,3 @@ def weighted_answers(answers: DataFrame, dims: QuizDimensions, match_question: b
     out = out.join(c_paper, ["paperviewid", "dt", "dn"])
     m = F.col("n_course") * F.col("n_chapter") * F.col("n_major") * F.col("n_question") * F.col("n_paper")
     return out.withColumn("m", m).drop("n_course", "n_chapter", "n_major", "n_question", "n_paper")
-
-
-def build_weighted_answers(spark: SparkSession, data_dir: str, day: str, match_question: bool = False) -> tuple[DataFrame, QuizDimensions]:
-    dims = build_dimensions(spark, data_dir, day)
-    return weighted_answers(day_answers(spark, data_dir, day), dims, match_question), dims

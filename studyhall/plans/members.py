@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.scalars import decimal_or_null, yyyymmdd_to_iso
+from studyhall.operators.aggregates import first_by
 from studyhall.operators.history import OPEN_END, close_versions, merge_day
 from studyhall.operators.ranking import dense_rank_within
 from studyhall.sources import specs
@@ -139,7 +140,7 @@ def member_profile(
         joined = joined.withColumn("siteid", F.col("_websiteid"))
     order = ["reg_createtime", "vip_id"]
     rest = [c for c in PROFILE_COLUMNS if c not in order + ["uid", "dn", "dt", "paymoney"]]
-    first = joined.groupBy(*MEMBER).agg(F.min(F.struct(*order, *rest)).alias("_first"))
+    first = joined.groupBy(*MEMBER).agg(first_by([F.col(c) for c in order + rest]).alias("_first"))
     out = first.join(totals, MEMBER, "left").join(vip_agg, MEMBER, "left")
     picked = {c: F.col(f"_first.{c}") for c in order + rest}
     picked["vip_level"] = F.col("_max_vip_level")

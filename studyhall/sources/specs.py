@@ -23,7 +23,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
-MEMBER_LOG_TABLES = ("reg_lines", "member_lines", "payment_lines")
 DIM_LOG_TABLE = "dim_lines"
 
 
@@ -295,7 +294,6 @@ QUIZ_DIMENSION_SPECS = (
     QUESTION_TYPES,
 )
 LINE_SPECS = MEMBER_SPECS + QUIZ_DIMENSION_SPECS
-SPECS_BY_NAME = {s.name: s for s in LINE_SPECS}
 
 # The answer log arrives already split into typed fields.
 ANSWER_ID_COLUMNS = (

@@ -9,8 +9,6 @@ text (partition discovery would otherwise turn ``20240311`` into an int).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,11 +73,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
-def snapshot_path(root: str, name: str) -> str:
-    """A fresh location for a new snapshot of a table that is rebuilt from itself."""
-    return table_path(root, f"{name}/snapshot={uuid.uuid4().hex}")
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
