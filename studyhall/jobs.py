@@ -313,7 +313,7 @@ def user_paper_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.late_answers(raw_table(spark, data_dir, "answer_log").dropDuplicates())
+    return stats.late_answers(raw_table(spark, data_dir, "answer_log"))
 
 
 def answers_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

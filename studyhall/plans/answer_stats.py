@@ -157,11 +157,16 @@ def user_paper_scores(answers: DataFrame) -> DataFrame:
 
 
 def late_answers(answer_log: DataFrame) -> DataFrame:
-    """Answers logged one or more days after they were given, per day, site and delay."""
+    """Answers logged one or more days after they were given, per day, site and delay.
+
+    Identical raw rows count once.  Copies of a row share its delay, so late
+    rows are picked first and only they are deduplicated: the shuffle carries
+    the late rows, not the whole log.
+    """
     given = F.to_date(F.try_to_timestamp(F.col("lasttime"), F.lit("yyyy-MM-dd HH:mm:ss")))
     logged = F.to_date(F.try_to_timestamp(F.col("dt"), F.lit("yyyyMMdd")))
-    delay = F.datediff(logged, given)
-    rows = answer_log.select(*DAY_SITE, delay.alias("days_late")).where(F.col("days_late") >= 1)
+    late = answer_log.select(*ANSWER_COLUMNS).withColumn("days_late", F.datediff(logged, given)).where(F.col("days_late") >= 1)
+    rows = late.dropDuplicates(list(ANSWER_COLUMNS))
     return rows.groupBy(*DAY_SITE, "days_late").agg(F.count(F.lit(1)).alias("answers")).select(
         "dt", "dn", F.col("days_late").cast("int").alias("days_late"), "answers"
     )
@@ -225,21 +230,36 @@ def snapshot_changes(ids: DataFrame) -> DataFrame:
 
     ``ids`` holds ``log, dn, dt, id`` of accepted snapshot lines.  Days are the
     distinct days of each log; for consecutive days E < F, ``gone`` counts ids
-    on E but not F and ``added`` ids on F but not E, per (log, dn, F).
+    on E but not F and ``added`` ids on F but not E, per (log, dn, F).  Each
+    id's own next and previous days come from one window over the id, so no
+    day is joined against another.
     """
     ids = ids.select("log", "dn", "dt", "id").distinct()
+    day_order = Window.partitionBy("log").orderBy("dt")
     days = ids.select("log", "dt").distinct()
-    w = Window.partitionBy("log").orderBy("dt")
-    pairs = days.withColumn("next_dt", F.lead("dt").over(w)).where(F.col("next_dt").isNotNull())
-    sites = ids.select("log", "dn").distinct()
-    frame = pairs.join(sites, "log")
-    on_e = ids.join(pairs, ["log", "dt"]).select("log", "dn", F.col("next_dt").alias("f"), "id")
-    on_f = ids.join(pairs.select("log", F.col("dt").alias("e"), F.col("next_dt").alias("dt")), ["log", "dt"]).select(
-        "log", "dn", F.col("dt").alias("f"), "id"
-    )
-    gone = on_e.join(on_f, ["log", "dn", "f", "id"], "left_anti").groupBy("log", "dn", "f").agg(F.count(F.lit(1)).alias("gone"))
-    added = on_f.join(on_e, ["log", "dn", "f", "id"], "left_anti").groupBy("log", "dn", "f").agg(F.count(F.lit(1)).alias("added"))
-    out = frame.select("log", "dn", F.col("next_dt").alias("f"))
+    days = days.select("log", "dt", F.lead("dt").over(day_order).alias("next_day"), F.lag("dt").over(day_order).alias("prev_day"))
+    per_id = Window.partitionBy("log", "dn", "id").orderBy("dt")
+    marked = ids.join(days, ["log", "dt"]).select(
+        "log",
+        "dn",
+        "dt",
+        "next_day",
+        "prev_day",
+        F.lead("dt").over(per_id).alias("id_next"),
+        F.lag("dt").over(per_id).alias("id_prev"),
+    )
+    gone = (
+        marked.where(F.col("next_day").isNotNull() & ~F.col("id_next").eqNullSafe(F.col("next_day")))
+        .groupBy("log", "dn", F.col("next_day").alias("f"))
+        .agg(F.count(F.lit(1)).alias("gone"))
+    )
+    added = (
+        marked.where(F.col("prev_day").isNotNull() & ~F.col("id_prev").eqNullSafe(F.col("prev_day")))
+        .groupBy("log", "dn", F.col("dt").alias("f"))
+        .agg(F.count(F.lit(1)).alias("added"))
+    )
+    frame = days.where(F.col("next_day").isNotNull()).join(ids.select("log", "dn").distinct(), "log")
+    out = frame.select("log", "dn", F.col("next_day").alias("f"))
     out = out.join(gone, ["log", "dn", "f"], "left").join(added, ["log", "dn", "f"], "left")
     return out.select(
         "log", "dn", F.col("f").alias("dt"), F.coalesce("gone", F.lit(0)).alias("gone"), F.coalesce("added", F.lit(0)).alias("added")
