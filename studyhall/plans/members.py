@@ -31,6 +31,24 @@ PROFILE_COLUMNS = (
     "vip_next_level vip_operator dt dn"
 ).split()
 
+# Member columns of the profile, in output order (they break ties in that order).
+MEMBER_COLUMNS_IN_ORDER = [
+    "ad_id",
+    "fullname",
+    "iconurl",
+    "lastlogin",
+    "mailaddr",
+    "memberlevel",
+    "password",
+    "phone",
+    "qq",
+    "register",
+    "regupdatetime",
+    "unitname",
+    "userip",
+    "zipcode",
+]
+
 VIP_PREFIXED = ["start_time", "end_time", "last_modify_time", "max_free", "min_free", "next_level", "operator"]
 
 
@@ -130,19 +148,34 @@ def member_profile(
         F.max("vip_last_modify_time").alias("_max_vip_last_modify_time"),
         F.max("vip_next_level").alias("_max_vip_next_level"),
     )
-    joined = (
-        m.join(reg, MEMBER, "left")
-        .join(ad, ["ad_id", "dn"], "left")
-        .join(site, ["_websiteid", "dn"], "left")
-        .join(paid_vip, MEMBER, "left")
+    # "One joined row" is the least row of member x registration (with its
+    # website) x paid VIP level in the column order below.  The three sides
+    # are independent, so the least row of their product is the least row of
+    # each side put together: each side is reduced per member first and no
+    # product is ever formed, however many rows a member id has.
+    member_cols = list(MEMBER_COLUMNS_IN_ORDER)
+    reg_cols = ["appkey", "appregurl", "bdp_uuid", "domain", "isranreg", "regsource", "regsourcename"]
+    site_cols = ["siteid", "sitename", "siteurl", "site_delete", "site_createtime", "site_creator"]
+    vip_cols = ["vip_level", *[f"vip_{c}" for c in VIP_PREFIXED]]
+    member_side = (
+        m.join(ad, ["ad_id", "dn"], "left")
+        .groupBy(*MEMBER)
+        .agg(first_by([F.col(c) for c in member_cols + ["adname"]]).alias("_m"))
     )
+    reg_sites = reg.join(site, ["_websiteid", "dn"], "left")
     if typed:
-        joined = joined.withColumn("siteid", F.col("_websiteid"))
-    order = ["reg_createtime", "vip_id"]
-    rest = [c for c in PROFILE_COLUMNS if c not in order + ["uid", "dn", "dt", "paymoney"]]
-    first = joined.groupBy(*MEMBER).agg(first_by([F.col(c) for c in order + rest]).alias("_first"))
-    out = first.join(totals, MEMBER, "left").join(vip_agg, MEMBER, "left")
-    picked = {c: F.col(f"_first.{c}") for c in order + rest}
+        reg_sites = reg_sites.withColumn("siteid", F.col("_websiteid"))
+    reg_side = reg_sites.groupBy(*MEMBER).agg(first_by([F.col(c) for c in ["reg_createtime", *reg_cols, *site_cols]]).alias("_r"))
+    vip_side = paid_vip.groupBy(*MEMBER).agg(first_by([F.col(c) for c in ["vip_id", *vip_cols]]).alias("_v"))
+    out = (
+        member_side.join(reg_side, MEMBER, "left")
+        .join(vip_side, MEMBER, "left")
+        .join(totals, MEMBER, "left")
+        .join(vip_agg, MEMBER, "left")
+    )
+    picked = {c: F.col(f"_m.{c}") for c in member_cols + ["adname"]}
+    picked.update({c: F.col(f"_r.{c}") for c in ["reg_createtime", *reg_cols, *site_cols]})
+    picked.update({c: F.col(f"_v.{c}") for c in ["vip_id", *vip_cols]})
     picked["vip_level"] = F.col("_max_vip_level")
     picked["vip_start_time"] = F.col("_min_vip_start_time")
     picked["vip_end_time"] = F.col("_max_vip_end_time")

@@ -114,3 +114,75 @@ def test_history_checks(spark):
     assert as_of == [(1, Decimal("170.5000")), (2, Decimal("10.0000"))]
     top = sorted((r.uid, r.rk) for r in M.top_spenders(h, 1).collect())
     assert top == [(1, 1)]
+
+
+def test_merge_equals_rebuild_property(spark, scratch):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    days = ["20190722", "20190723", "20190724"]
+    payment = st.tuples(
+        st.integers(1, 3),
+        st.sampled_from(["1", "2.5", " 3 ", "x", "0.0001"]),
+        st.sampled_from([1, 2, 9]),
+        st.sampled_from(days),
+        st.sampled_from(["webA", "web_A"]),
+    )
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(payment, min_size=1, max_size=8), st.permutations(days), st.sampled_from(days))
+    def check(rows, order, replay):
+        pay = _payments(spark, [(u, m, 1, v, d, dn) for u, m, v, d, dn in rows])
+        vips = _vips(spark, ("webA", "web_A"))
+        rebuilt = M.payment_history(pay, vips, "20190724")
+        merged = P.payment_history_replay(spark, pay, vips, list(order) + [replay], scratch)
+        got = sorted((tuple(r) for r in merged.collect()), key=str)
+        want = sorted((tuple(r) for r in rebuilt.collect()), key=str)
+        assert got == want
+        assert all(n == 1 for n in _open_counts(merged).values())
+
+    check()
+
+
+def _open_counts(history):
+    counts = {}
+    for r in M.open_versions(history).collect():
+        counts[(r.uid, r.dn)] = counts.get((r.uid, r.dn), 0) + 1
+    return counts
+
+
+def test_profile_hot_member_equals_product_minimum(spark):
+    """Many rows for one member id: the chosen row equals the least row of the full product."""
+    member_schema = "uid bigint, ad_id bigint, birthday string, email string, fullname string, iconurl string, lastlogin string, mailaddr string, memberlevel string, password string, paymoney string, phone string, qq string, register string, regupdatetime string, unitname string, userip string, zipcode string, dt string, dn string"
+    members = spark.createDataFrame(
+        [(0, ad, "b", "e", name, "-", "-", "-", "1", "******", "-", None, "q", "-", "-", "-", "ip", "z", "20190722", "webA") for ad in (2, 1) for name in ("Bxx", "Axx", None)],
+        member_schema,
+    )
+    reg_schema = "uid bigint, appkey string, appregurl string, bdp_uuid string, createtime string, domain string, isranreg string, regsource string, regsourcename string, websiteid bigint, dt string, dn string"
+    regs = spark.createDataFrame(
+        [(0, key, "u", "b", created, "d", "r", "1", "PC", site, "20190722", "webA") for key in ("k2", "k1") for created in ("2019-02-01", "2019-01-01") for site in (5, 6)],
+        reg_schema,
+    )
+    ads = spark.createDataFrame([(1, "ad one", "webA"), (1, "ad uno", "webA"), (2, "ad two", "webA")], "adid bigint, adname string, dn string")
+    sites = spark.createDataFrame([(5, "five", "u5", 0, "2019", "admin", "webA")], "siteid bigint, sitename string, siteurl string, delete int, createtime string, creator string, dn string")
+    pays = _payments(spark, [(0, "1", 5, 2, "20190722", "webA"), (0, "2", 5, 1, "20190722", "webA"), (0, "3", 5, 9, "20190722", "webA")])
+    vips = _vips(spark)
+    got = M.member_profile(members, regs, ads, sites, pays, vips, "20190722").collect()
+    assert len(got) == 1
+    row = got[0]
+
+    def key(v):
+        return (v is not None, v)
+
+    best = None
+    for m in members.collect():
+        for a in [a for a in ads.collect() if a.adid == m.ad_id] or [None]:
+            for r in regs.collect():
+                s = next((s for s in sites.collect() if s.siteid == r.websiteid), None)
+                for v in [None, *[v for v in vips.collect() if v.vip_id in (1, 2)]]:
+                    vip_id = v.vip_id if v else None
+                    cand = (r.createtime, vip_id, m.ad_id, m.fullname, r.appkey, a.adname if a else None, s.siteid if s else None)
+                    if best is None or [key(x) for x in cand] < [key(x) for x in best]:
+                        best = cand
+    assert (row.reg_createtime, row.vip_id, row.ad_id, row.fullname, row.appkey, row.adname, row.siteid) == best
+    assert row.paymoney == Decimal("6.0000")
