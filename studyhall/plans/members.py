@@ -130,7 +130,11 @@ def member_profile(
     vip = vip_levels.select(
         "vip_id", "vip_level", *[F.col(c).alias(f"vip_{c}") for c in VIP_PREFIXED], "dn"
     )
-    pay = payment_amounts(payments)
+    # Only members of the day get a row: registrations and payments of other
+    # members are dropped before any aggregation.
+    day_members = m.select(*MEMBER).distinct()
+    reg = reg.join(day_members, MEMBER, "left_semi")
+    pay = payment_amounts(payments).join(day_members, MEMBER, "left_semi")
     # Totals over every payment row of the member, counted once each.
     totals = pay.groupBy(*MEMBER).agg(F.sum("amount").cast(MONEY_TOTAL).alias("paymoney"))
     # The member's paid VIP levels: distinct rows are enough for min/max/first.
