@@ -74,6 +74,7 @@ def test_daily_payments_inner_join_and_sites(spark):
 
 
 def test_member_profile_rules(spark):
+    # Member, registration and payment rows below are made up for the test.
     members = spark.createDataFrame(
         [
             (1, 3, "b", "e", "Axx", "-", "-", "-", "1", "******", "-", "138*****5678", "q", "-", "-", "-", "ip", "z", "20190722", "webA"),
@@ -153,6 +154,7 @@ def _open_counts(history):
 
 def test_profile_hot_member_equals_product_minimum(spark):
     """Many rows for one member id: the chosen row equals the least row of the full product."""
+    # All rows below are made up for the test.
     member_schema = "uid bigint, ad_id bigint, birthday string, email string, fullname string, iconurl string, lastlogin string, mailaddr string, memberlevel string, password string, paymoney string, phone string, qq string, register string, regupdatetime string, unitname string, userip string, zipcode string, dt string, dn string"
     members = spark.createDataFrame(
         [(0, ad, "b", "e", name, "-", "-", "-", "1", "******", "-", None, "q", "-", "-", "-", "ip", "z", "20190722", "webA") for ad in (2, 1) for name in ("Bxx", "Axx", None)],

@@ -48,3 +48,16 @@ def test_warehouse_reads_prune_day_partitions(spark, small_dir, scratch):
     df = read_table(spark, scratch, "answers", specs.ANSWER_SCHEMA).where(F.col("dt") == "20240311")
     plan = _plan(df)
     assert re.search(r"PartitionFilters: \[isnotnull\(dt#\d+\), \(dt#\d+ = 20240311\)\]", plan)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    names = (jobs.paper_score_bands, jobs.paper_top3, jobs.member_profile, jobs.payment_history, jobs.user_paper_scores)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "32"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(map(tuple, job(spark, small_dir).collect()), key=str) for job in names])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
