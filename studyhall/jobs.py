@@ -98,6 +98,13 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_line_rows(spark, data_dir)
 
 
+def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality summary: rejected lines per source and reason, all and distinct."""
+    return rejected_line_rows(spark, data_dir).groupBy("source", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("line").alias("distinct_lines")
+    )
+
+
 def loaded_days(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n newest days of the answer table."""
     return stats.loaded_days(raw_table(spark, data_dir, "answer_log"), n)
