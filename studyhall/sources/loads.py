@@ -138,9 +138,35 @@ def load_day(spark: SparkSession, data_dir: str, spec: LogSpec, day: str) -> Dat
 def rejected_lines(spark: SparkSession, data_dir: str, specs: tuple[LogSpec, ...] = LINE_SPECS) -> DataFrame:
     """Every raw line that the loads reject: ``source, line, reason``.
 
-    Accepted plus rejected lines equal the input of each source.
+    One scan per raw table: the lines of all its logs are parsed once, with
+    every int key any of them reads, and each line's int fields are checked by
+    its own log's spec.  Accepted plus rejected lines equal the input of each
+    source.
     """
-    parts = [rejected(parse_lines(raw_lines(spark, data_dir, s), s), s) for s in specs]
+    parts = []
+    for table in dict.fromkeys(s.table for s in specs):
+        table_specs = [s for s in specs if s.table == table]
+        raw = raw_table(spark, data_dir, table)
+        if table_specs[0].log is None:
+            lines = spread_if_few_splits(raw.select(F.lit(table).alias("_source"), "line"))
+        else:
+            logs = [s.log for s in table_specs]
+            lines = raw.where(F.col("log").isin(logs)).select(F.col("log").alias("_source"), "line")
+        keys = [k for s in table_specs for f in s.int_fields for k in f.json_keys]
+        trimmed = lines.select("_source", "line", strip_ws(F.col("line")).alias("_t"))
+        parsed = trimmed.select(
+            "_source", "line", parse_object(F.col("_t"), keys).alias("_j"), is_single_object(F.col("_t")).alias("_one")
+        )
+        parsed = parsed.select("_source", "line", "_j", (parsed_ok(F.col("_j")) & F.col("_one")).alias("_obj"))
+        cases = []
+        for spec in table_specs:
+            bad = " OR ".join(f"({_raw_value(f)} IS NOT NULL AND ({_typed_sql(f)}) IS NULL)" for f in spec.int_fields) or "false"
+            cases.append(f"WHEN _source = '{spec.source}' THEN {bad}")
+        bad_number = f"CASE {' '.join(cases)} ELSE false END"
+        reason = f"CASE WHEN NOT _obj THEN '{REASON_NOT_OBJECT}' WHEN {bad_number} THEN '{REASON_BAD_NUMBER}' END AS _reason"
+        checked = parsed.selectExpr("_source", "line", reason)
+        bad_rows = checked.select(F.inline(F.filter(F.array(F.struct("_source", "line", "_reason")), lambda r: r["_reason"].isNotNull())))
+        parts.append(bad_rows.select(F.col("_source").alias("source"), "line", F.col("_reason").alias("reason")))
     return reduce(DataFrame.unionByName, parts)
 
 
