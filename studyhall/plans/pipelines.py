@@ -24,7 +24,8 @@ from studyhall.plans import members as member_plan
 from studyhall.plans import quiz_dimensions as dims_plan
 from studyhall.plans import reports as report_plan
 from studyhall.sources import specs
-from studyhall.sources.loads import accepted, load_answers, parse_lines, raw_lines, rejected
+from studyhall.plans.answer_stats import answers_deduplicated
+from studyhall.sources.loads import accepted, load_answers, parse_lines, raw_lines, raw_table, rejected
 from studyhall.sources.tables import read_table, table_path, write_table
 
 REJECTS_TABLE = "rejected_lines"
@@ -228,6 +229,13 @@ def quiz_report_run(spark: SparkSession, warehouse: str, day: str) -> DataFrame:
     return table_counts(spark, warehouse, list(REPORTS)).where(F.col("dt") == F.lit(day))
 
 
+def write_deduplicated_answers(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Write one row per distinct answer-log row with its copy count, by day and site."""
+    rows = answers_deduplicated(raw_table(spark, data_dir, "answer_log"))
+    write_table(rows, warehouse, "answers_deduplicated", ("dt", "dn"), mode="replace")
+    return table_counts(spark, warehouse, ["answers_deduplicated"])
+
+
 def compact_answer_day(spark: SparkSession, warehouse: str, day: str, files_per_partition: int = 2) -> DataFrame:
     """Rewrite one day of the answer table into at most N files per site.
 

@@ -59,3 +59,12 @@ def test_compact_day_keeps_rows_and_caps_files(spark, small_dir, scratch):
     for part in glob.glob(f"{scratch}/answers/dt=20240311/dn=*"):
         files = [f for f in os.listdir(part) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2, part
+
+
+def test_deduplicated_answers_written_by_day_and_site(spark, odd_dir, scratch):
+    summary = P.write_deduplicated_answers(spark, odd_dir, scratch)
+    written = spark.read.parquet(f"{scratch}/answers_deduplicated")
+    raw = loads.raw_table(spark, odd_dir, "answer_log")
+    assert written.agg(F.sum("copies")).first()[0] == raw.count()
+    assert written.count() == raw.dropDuplicates().count()
+    assert summary.agg(F.sum("rows")).first()[0] == written.count()
