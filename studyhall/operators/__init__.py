@@ -1,0 +1 @@
+"""Reusable DataFrame operators: site-scoped joins, ranking, ordered lists, SCD2 history."""
