@@ -209,11 +209,13 @@ def answer_detail(answers: DataFrame, dims: QuizDimensions, match_question: bool
         "dt",
         "dn",
     )
+    # The chapter join repeats each answer once per point-question row, so it
+    # goes last: the other joins then copy each wide row once, not per repeat.
     out = site_join(a, co, ["sitecourseid"], scope=SCOPE)
-    out = site_join(out, ch, ["chapterid", "questionid"] if match_question else ["chapterid"], scope=SCOPE)
     out = site_join(out, mj, ["majorid"], scope=SCOPE)
     out = site_join(out, pa, ["paperviewid"], scope=SCOPE)
     out = site_join(out, qu, ["questionid"], scope=SCOPE)
+    out = site_join(out, ch, ["chapterid", "questionid"] if match_question else ["chapterid"], scope=SCOPE)
     return out.select(*DETAIL_COLUMNS)
 
 
