@@ -188,3 +188,17 @@ def test_profile_hot_member_equals_product_minimum(spark):
                         best = cand
     assert (row.reg_createtime, row.vip_id, row.ad_id, row.fullname, row.appkey, row.adname, row.siteid) == best
     assert row.paymoney == Decimal("6.0000")
+
+
+def test_latest_profile_merges_day_by_day(spark, odd_dir):
+    rows = M.parsed_member_rows(spark, odd_dir).where("dt IS NOT NULL")
+    one_pass = sorted(map(tuple, M.latest_profiles(rows).collect()), key=str)
+    days = sorted(r.dt for r in rows.select("dt").distinct().collect() if r.dt is not None)
+    current = None
+    for day in days + [days[0]]:
+        batch = rows.where(rows.dt == day)
+        current = M.latest_profiles(batch) if current is None else M.merge_latest_profiles(current, batch)
+        current = spark.createDataFrame(current.collect(), current.schema)
+    merged = sorted(map(tuple, current.collect()), key=str)
+    assert merged == one_pass
+    assert all(r.password == "******" for r in current.collect())
