@@ -107,3 +107,12 @@ def test_extra_masks_through_the_spec(spark):
     spec = specs.with_kinds(specs.MEMBERS, email="name_mask", userip="password")
     row = loads.accepted(loads.parse_lines(_lines(spark, [line]), spec), spec).first()
     assert (row.email, row.userip, row.fullname) == ("axx", "******", "Axx")
+
+
+def test_one_scan_rejects_equal_per_log_rejects(spark, odd_dir):
+    one_scan = Counter(tuple(r) for r in loads.rejected_lines(spark, odd_dir).collect())
+    per_log = Counter()
+    for spec in specs.LINE_SPECS:
+        parsed = loads.parse_lines(loads.raw_lines(spark, odd_dir, spec), spec)
+        per_log.update(tuple(r) for r in loads.rejected(parsed, spec).collect())
+    assert one_scan == per_log
