@@ -42,15 +42,22 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# At most this many tasks per input split when a scan is spread.
+SPREAD_PER_SPLIT = 16
+
+
 def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's cores when it has fewer splits.
+    """Round-robin a scan over more tasks when it has fewer splits than cores.
 
     A large input arrives as many file splits and is left as it is; a single
     big file (one row group) would otherwise push a whole CPU-heavy stage -
-    JSON parsing, a wide fan-out join - through one task.
+    JSON parsing, a wide fan-out join - through one task.  The spread is
+    capped per split, so a small input on a large cluster is not cut into
+    thousands of tiny tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    splits = df.rdd.getNumPartitions()
+    target = min(df.sparkSession.sparkContext.defaultParallelism, splits * SPREAD_PER_SPLIT)
+    return df.repartition(target) if splits < target else df
 
 
 def raw_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
