@@ -130,16 +130,28 @@ def member_profile(
     vip = vip_levels.select(
         "vip_id", "vip_level", *[F.col(c).alias(f"vip_{c}") for c in VIP_PREFIXED], "dn"
     )
+    # The member side reduced per member first; its keys are the day's members.
+    member_side = (
+        m.join(ad, ["ad_id", "dn"], "left")
+        .groupBy(*MEMBER)
+        .agg(first_by([F.col(c) for c in list(MEMBER_COLUMNS_IN_ORDER) + ["adname"]]).alias("_m"))
+    )
     # Only members of the day get a row: registrations and payments of other
     # members are dropped before any aggregation.
-    day_members = m.select(*MEMBER).distinct()
+    day_members = member_side.select(*MEMBER)
     reg = reg.join(day_members, MEMBER, "left_semi")
-    pay = payment_amounts(payments).join(day_members, MEMBER, "left_semi")
-    # Totals over every payment row of the member, counted once each.
-    totals = pay.groupBy(*MEMBER).agg(F.sum("amount").cast(MONEY_TOTAL).alias("paymoney"))
+    # Payments reduced once per member and VIP id; the total and the paid VIP
+    # levels both come from this one aggregate (each payment row counted once).
+    pay_by_vip = (
+        payment_amounts(payments)
+        .join(day_members, MEMBER, "left_semi")
+        .groupBy("uid", "dn", "vip_id")
+        .agg(F.sum("amount").alias("_amount"))
+    )
+    totals = pay_by_vip.groupBy(*MEMBER).agg(F.sum("_amount").cast(MONEY_TOTAL).alias("paymoney"))
     # The member's paid VIP levels: distinct rows are enough for min/max/first.
     paid_vip = (
-        pay.select("uid", "dn", F.col("vip_id").alias("_pay_vip_id"))
+        pay_by_vip.select("uid", "dn", F.col("vip_id").alias("_pay_vip_id"))
         .join(vip.withColumnRenamed("vip_id", "_pay_vip_id").withColumn("vip_id", F.col("_pay_vip_id")), ["_pay_vip_id", "dn"], "left")
         .withColumn("vip_id", F.col("_pay_vip_id") if typed else F.col("vip_id"))
         .drop("_pay_vip_id")
@@ -161,11 +173,6 @@ def member_profile(
     reg_cols = ["appkey", "appregurl", "bdp_uuid", "domain", "isranreg", "regsource", "regsourcename"]
     site_cols = ["siteid", "sitename", "siteurl", "site_delete", "site_createtime", "site_creator"]
     vip_cols = ["vip_level", *[f"vip_{c}" for c in VIP_PREFIXED]]
-    member_side = (
-        m.join(ad, ["ad_id", "dn"], "left")
-        .groupBy(*MEMBER)
-        .agg(first_by([F.col(c) for c in member_cols + ["adname"]]).alias("_m"))
-    )
     reg_sites = reg.join(site, ["_websiteid", "dn"], "left")
     if typed:
         reg_sites = reg_sites.withColumn("siteid", F.col("_websiteid"))
