@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from decimal import Decimal
 
+import tempfile
+
 import duckdb
 
 RAW_TABLES = ("answer_log", "member_lines", "reg_lines", "payment_lines", "dim_lines")
@@ -12,6 +14,8 @@ RAW_TABLES = ("answer_log", "member_lines", "reg_lines", "payment_lines", "dim_l
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    # Spill to a fresh scratch folder, never into the working directory.
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='run-duckdb-', dir='/tmp')}'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
