@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyhall.llm.shared import written
+
 MASKS = ((0, 1, 2, 4, 7, 9), (0, 3, 4, 5, 8, 9))
 SPAN = 10
 WINDOW = 13
@@ -21,40 +23,48 @@ AROUND = WINDOW - SPAN
 SEEDS_PER_PASS = 100_000
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words in lower case; signs and white space separate words."""
+def word_hashes(text: Column, edge: int) -> Column:
+    """Hashes of a text's words in lower case, with ``AROUND`` times ``edge`` before and after.
+
+    Signs and white space separate words.
+    """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    edges = F.array(*[F.lit(edge).cast("long")] * AROUND)
+    return F.concat(edges, F.transform(words, lambda w: F.xxhash64(w)), edges)
+
 
+def _length() -> Column:
+    return F.size("words") - 2 * AROUND
 
-def _seeds(words: Column) -> Column:
-    """Hashes of all windows of ``SPAN`` words, under the first mask and then under the second."""
-    last = F.size(words) - SPAN
+
+def _seeds(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``seeds``: hashes of all windows of ``SPAN`` words, under the first mask and then under the second."""
+    last = _length() - SPAN
     masked = [
-        F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.lit(i), *[F.get(words, at + o) for o in mask]))
+        F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.lit(i), *[F.get("words", at + (AROUND + o)) for o in mask]))
         for i, mask in enumerate(MASKS)
     ]
-    return F.when(last >= 0, F.concat(*masked))
+    return rows.withColumn("seeds", F.when(last >= 0, F.concat(*masked))).withColumn("windows", last + 1)
 
 
 def _located(rows: DataFrame, *columns: str) -> DataFrame:
     """A row per seed, with ``at``, the index of its first word."""
-    hashed = rows.withColumn("seeds", _seeds(F.col("words")))
     # The outer form keeps the optimizer from computing the seeds a second time as a filter.
-    spread = hashed.select(*columns, "words", F.posexplode_outer("seeds").alias("place", "seed"))
-    return spread.withColumn("at", F.col("place") % (F.size("words") - SPAN + 1))
+    spread = _seeds(rows).select(*columns, "windows", F.posexplode_outer("seeds").alias("place", "seed"))
+    return spread.select(*columns, "seed", (F.col("place") % F.col("windows")).alias("at"))
+
+
+def _near(at: Column) -> Column:
+    """The words under a seed and ``AROUND`` more on either side."""
+    return F.slice("words", at + 1, SPAN + 2 * AROUND)
 
 
-def _same_words() -> tuple[Column, Column]:
-    """Equal words around a hit, document against test item (``same``), and the most in a window that holds it."""
-    reach = SPAN + 2 * AROUND
-    same = F.transform(
-        F.sequence(F.lit(0), F.lit(reach - 1)),
-        lambda i: F.coalesce((F.get("words", (F.col("at") + i - AROUND).cast("int")) == F.get("near", i)).cast("int"), F.lit(0)),
-    )
-    starts = F.sequence(F.lit(1), F.lit(reach - WINDOW + 1))
-    within = lambda start: F.aggregate(F.slice("same", start, WINDOW), F.lit(0), lambda total, one: total + one)
-    return same, F.array_max(F.transform(starts, within))
+def _same_words(hit: Column) -> Column:
+    """Most equal words, document against test item, in a window of ``WINDOW`` words that holds the hit."""
+    same = F.zip_with(_near(hit["at"]), hit["near"], lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+    starts = F.sequence(F.lit(1), F.lit(2 * AROUND + SPAN - WINDOW + 1))
+    within = lambda start: F.aggregate(F.slice(same, start, WINDOW), F.lit(0), lambda total, one: total + one)
+    return F.array_max(F.transform(starts, within))
 
 
 def contaminated(
@@ -72,20 +82,24 @@ def contaminated(
     are not matched.  Null texts have no words; repeated rows give one result per
     pair of keys; other columns are ignored.
     """
-    items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text)).alias("words"))
-    near = F.transform(F.sequence(F.lit(-AROUND), F.lit(SPAN + AROUND - 1)), lambda i: F.get("words", (F.col("at") + i).cast("int")))
-    needed = F.ceil(SHARE * F.least(F.size("words"), F.lit(WINDOW)))
-    seeds = _located(items, "item").select("item", "seed", near.alias("near"), needed.alias("needed")).distinct()
+    items = benchmark.select(F.col(item).alias("item"), word_hashes(F.col(item_text), 1).alias("words"))
+    needed = F.ceil(SHARE * F.least(_length(), F.lit(WINDOW))).cast("int")
+    seeds = _located(items, "item", "words").select("seed", F.struct("item", _near(F.col("at")).alias("near"), needed.alias("needed")).alias("of"))
+    seeds = written(seeds.where("seed is not null").distinct(), "benchmark-seeds")
     passes = max(1, -(-seeds.count() // SEEDS_PER_PASS))
-    hashed = docs.select(F.col(key).alias("id"), word_hashes(F.col(text)).alias("words"))
+    hashed = docs.select(F.col(key).alias("id"), word_hashes(F.col(text), 0).alias("words"))
     places = _located(hashed, "id")
-    found = None
+    hits = None
     for i in range(passes):
         part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(passes)) == i)
-        same, most = _same_words()
-        hits = places.join(F.broadcast(part), "seed").select("id", "item", same.alias("same"), "needed")
-        verified = hits.select("id", "item", most.alias("same"), "needed").where("same >= needed").drop("needed")
-        found = verified if found is None else found.union(verified)
+        found = places.join(F.broadcast(part), "seed").select("id", F.struct("at", "of.*").alias("hit"))
+        hits = found if hits is None else hits.union(found)
+    # A document's hits are no more than its words, times the test items that share them.
+    by_document = written(hits.groupBy("id").agg(F.collect_set("hit").alias("hits")), "benchmark-hits")
+    judged = F.transform("hits", lambda h: F.struct(h["item"].alias("item"), _same_words(h).alias("same"), h["needed"].alias("needed")))
+    # Asking for the words twice keeps their hashing a step of its own, done once a document.
+    verified = hashed.join(by_document, "id").select("id", F.when(F.size("words") > 0, judged).alias("hits"))
+    found = verified.select("id", F.explode_outer("hits").alias("hit")).select("id", "hit.*").where("same >= needed")
     return found.groupBy(F.col("id").alias(key), F.col("item").alias(item)).agg(F.max("same").alias("same_words"))
 
 

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from studyhall.llm.shared import with_code, written
 
-ORDER = 4
-CODE_BITS = 15  # four characters fit in one signed 64-bit integer
-CHUNK = 1 << 21  # characters whose n-grams are held at a time
+ORDER = 3
+CODE_BITS = 21  # three characters fit in one signed 64-bit integer
+CHUNK = 1 << 19  # characters whose n-grams are held at a time
 # Trusted documents' quantile and the margin above it (in nats a character) at which others are rejected.
 QUANTILE = 0.99
 MARGIN = 0.5
@@ -32,7 +32,7 @@ NO_LANGUAGE = "und"
 
 def grams(text: str) -> np.ndarray:
     """The n-gram that ends at each character of ``text``, as integers; zeros stand before the start."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) % ((1 << CODE_BITS) - 1) + 1
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) + 1
     padded = np.concatenate((np.zeros(ORDER - 1, np.int64), codes))
     out = np.zeros(len(codes), np.int64)
     for i in range(ORDER):
@@ -69,41 +69,39 @@ class _Tally:
         self.grams, self.parts, self.held = merged, [], 0
 
 
-def _tallies(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams (``TALLY``) in each batch of (block, language, text)."""
-    for batch in rows:
-        tallies: dict = {}
-        for block, lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            tallies.setdefault((block, lang), _Tally()).add(text.as_py())
-        for (block, lang), tally in tallies.items():
-            tally.merge()
-            size = len(tally.grams)
-            columns = [pa.repeat(pa.scalar(block, pa.int32()), size), pa.repeat(pa.scalar(lang), size), tally.grams, tally.counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "lang", "gram", "n"])
-
-
-TALLY = "block int, lang string, gram long, n long"
-
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``n`` over all rows of ``texts`` (``lang``, ``text``)."""
-    parts = texts.select(F.lit(0).alias("block"), "lang", "text").mapInArrow(_tallies, TALLY)
-    return parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _tally_block(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """The n-grams of a block's documents by language, with their counts in trusted documents."""
+    ids = set(trusted.column("id").to_pylist())
+    tallies: dict[str, tuple[_Tally, _Tally]] = {}
+    for key, lang, text in zip(docs.column("id").to_pylist(), docs.column("lang").to_pylist(), docs.column("text")):
+        others, own = tallies.setdefault(lang, (_Tally(), _Tally()))
+        (own if key in ids else others).add(text.as_py())
+    parts = []
+    for lang, (others, own) in tallies.items():
+        others.merge()
+        own.merge()
+        found = np.union1d(others.grams, own.grams)
+        counts = np.zeros(len(found), np.int64)
+        counts[np.searchsorted(found, own.grams)] = own.counts
+        parts.append(pa.table([pa.repeat(pa.scalar(lang), len(found)), found, counts], names=["lang", "gram", "n"]))
+    block = (docs if len(docs) else trusted).column("block")[0]
+    empty = pa.table({"lang": pa.array([], pa.string()), "gram": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    return (whole := pa.concat_tables([empty, *parts])).add_column(0, "block", pa.repeat(block, len(whole)))
 
 
 def _suffix(gram: Column, length: int) -> Column:
     return gram.bitwiseAND(F.lit((1 << CODE_BITS * length) - 1))
 
 
-def language_model(trusted: DataFrame) -> list[DataFrame]:
-    """Model tables for n-grams of length 1, 2, ... ``ORDER``.
+def language_model(counts: DataFrame) -> list[DataFrame]:
+    """Model tables for n-grams of length 1, 2, ... ``ORDER``, from counts ``n`` by ``lang`` and ``gram``.
 
     The longest n-grams keep their counts, shorter ones count the different
     characters before them.  Each table has ``lang``, ``gram``, ``direct`` (the
     discounted share of the context's count), ``context`` and ``spare`` (what the
     context leaves to shorter n-grams).
     """
-    levels, counts = [], written(gram_counts(trusted), "gram-counts")
+    levels = []
     for length in range(ORDER, 0, -1):
         if length < ORDER:
             counts = counts.groupBy("lang", _suffix(F.col("gram"), length).alias("gram")).agg(F.count("*").alias("n"))
@@ -174,17 +172,16 @@ def perplexities(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", t
     rows = with_code(docs).select(
         F.col(key).alias("id"), F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
-    trusted = rows.join(trusted_ids.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
-    model = language_model(trusted)
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    asked = dealt.select("block", "lang", "text", "id").mapInArrow(_tallies, TALLY)
-    asked = written(asked.select("block", "lang", "gram").distinct(), "asked-grams")
-    scored = asked.join(gram_scores(asked, model), ["lang", "gram"])
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+    dealt = rows.select("id", "lang", "text", block).groupBy("block")
+    trusted = trusted_ids.select(F.col(key).alias("id")).distinct().select("id", block).groupBy("block")
+    asked = written(dealt.cogroup(trusted).applyInArrow(_tally_block, "block int, lang string, gram long, n long"), "grams")
+    model = language_model(asked.where("n > 0").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    scored = asked.select("block", "lang", "gram").join(gram_scores(asked, model), ["lang", "gram"])
     kind = docs.schema[key].dataType.simpleString()
     return (
-        dealt.groupBy("block")
-        .cogroup(scored.groupBy("block"))
+        dealt.cogroup(scored.groupBy("block"))
         .applyInArrow(_score_block, f"id {kind}, lang string, characters long, score double")
         .withColumnRenamed("id", key)
     )
