@@ -2,11 +2,10 @@
 
 ``from_json`` reads the first JSON value of its input and ignores whatever
 follows it, so ``{"a":"1"} junk`` parses.  A log line is only accepted when,
-after trimming, it is exactly one JSON object, so the check below adds a
-structural test: blank out every string literal, fold innermost ``{...}`` /
-``[...]`` groups into a single token a few times, and require exactly one token
-to remain.  Grammar errors inside the object are caught by ``from_json``
-itself (corrupt-record column set).
+after trimming, it is exactly one JSON object, so the check below reads the line
+as a member of a list and of another object: anything after it breaks one of them.
+Grammar errors inside the object are caught by ``from_json`` itself
+(corrupt-record column set).
 """
 
 from __future__ import annotations
@@ -17,15 +16,6 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-# A JSON string literal, written with possessive loops so that very long
-# values (question texts) do not blow the regex engine's stack.
-_STRING_LITERAL = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# An innermost object or array: no nested braces or brackets inside.
-_INNERMOST_GROUP = r"\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\]"
-# Values nested deeper than this are not expected in flat logs; such lines are
-# rejected rather than half-validated.
-MAX_DEPTH = 3
-
 # Spark JSON reader options that keep it to standard JSON.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -43,10 +33,10 @@ def is_single_object(trimmed: Column) -> Column:
     Only the outer structure is tested here; combine with ``parse_object``'s
     corrupt-record test for full validation.
     """
-    folded = F.regexp_replace(trimmed, _STRING_LITERAL, "0")
-    for _ in range(MAX_DEPTH):
-        folded = F.regexp_replace(folded, _INNERMOST_GROUP, "0")
-    return trimmed.startswith("{") & (F.btrim(folded, F.lit(" \t\r\n")) == F.lit("0"))
+    # What follows the object can continue a list or an enclosing object, never both.
+    in_list = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit(",0]"))) == 2
+    in_object = F.get_json_object(F.concat(F.lit('{"x":'), trimmed, F.lit(',"y":0}')), "$.y") == "0"
+    return F.coalesce(trimmed.startswith("{") & in_list & in_object, F.lit(False))
 
 
 def object_schema(keys: list[str]) -> T.StructType:

@@ -57,7 +57,9 @@ def int_or_zero(text: Column | str) -> Column:
     """
     t = _col(text)
     as_int = t.try_cast("decimal(38,6)").try_cast("bigint")
-    return F.when(t.isNull(), F.lit(0).cast("bigint")).otherwise(as_int)
+    whole = F.substring_index(t, ".", 1).try_cast("bigint")
+    plain = t.rlike("^[ +-]*[0-9]+[.][0-9]* *$")
+    return F.when(t.isNull(), F.lit(0).cast("bigint")).when(plain, whole).otherwise(as_int)
 
 
 def decimal_or_null(text: Column | str, type_: str = "decimal(10,4)") -> Column:

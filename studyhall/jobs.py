@@ -32,7 +32,6 @@ from studyhall.sources.loads import (
     load_log,
     raw_table,
     rejected_lines as rejected_line_rows,
-    spread_if_few_splits,
 )
 from studyhall.sources.tables import checkpoint_root, write_table
 from studyhall.streaming import answers as streams
@@ -213,17 +212,17 @@ def question_dimension(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY)
     return dims_plan.build_question(spark, data_dir, day)
 
 
-def _spread_day_answers(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
-    return spread_if_few_splits(detail_plan.day_answers(spark, data_dir, day))
+def _dealt_day_answers(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    return detail_plan.day_answers(spark, data_dir, day).hint("rebalance")
 
 
 def answer_detail(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
-    return detail_plan.answer_detail(_spread_day_answers(spark, data_dir, day), day_dimensions(spark, data_dir, day))
+    return detail_plan.answer_detail(_dealt_day_answers(spark, data_dir, day), day_dimensions(spark, data_dir, day))
 
 
 def answer_detail_matched(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
     dims = day_dimensions(spark, data_dir, day)
-    return detail_plan.answer_detail(_spread_day_answers(spark, data_dir, day), dims, match_question=True)
+    return detail_plan.answer_detail(_dealt_day_answers(spark, data_dir, day), dims, match_question=True)
 
 
 # ------------------------------------------------------------------ reports
@@ -387,15 +386,20 @@ def compact_answer_day(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY,
 # ------------------------------------------------------------------ streams
 
 
+def answer_log_files(data_dir: str) -> str:
+    """A pattern for the answer log that streams accept whether it is one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/answer_log.parque[t]"
+
+
 def streaming_answer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "answer-stream")
-    q = streams.start_answer_load(streams.answer_stream(spark, data_dir, "answer_log.parquet"), out, f"{out}/_checkpoint")
+    q = streams.start_answer_load(streams.answer_stream(spark, answer_log_files(data_dir)), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return streams.read_answer_load(spark, out)
 
 
 def streaming_paper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "paper-stats")
-    q = streams.start_paper_stats(streams.answer_stream(spark, data_dir, "answer_log.parquet"), out, f"{out}/_checkpoint")
+    q = streams.start_paper_stats(streams.answer_stream(spark, answer_log_files(data_dir)), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return streams.read_paper_stats(spark, out)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from studyhall.operators.joins import count_matches, site_join
 from studyhall.plans.quiz_dimensions import QuizDimensions, build_dimensions
-from studyhall.sources.loads import load_answers, spread_if_few_splits
+from studyhall.sources.loads import load_answers
 
 DETAIL_COLUMNS = (
     "userid courseid questionid useranswer istrue lasttime opertype paperid spendtime chapterid "
@@ -220,7 +220,7 @@ def answer_detail(answers: DataFrame, dims: QuizDimensions, match_question: bool
 
 
 def build_answer_detail(spark: SparkSession, data_dir: str, day: str, match_question: bool = False) -> DataFrame:
-    answers = spread_if_few_splits(day_answers(spark, data_dir, day))
+    answers = day_answers(spark, data_dir, day).hint("rebalance")
     return answer_detail(answers, build_dimensions(spark, data_dir, day), match_question)
 
 

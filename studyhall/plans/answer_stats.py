@@ -234,7 +234,7 @@ def snapshot_changes(ids: DataFrame) -> DataFrame:
     id's own next and previous days come from one window over the id, so no
     day is joined against another.
     """
-    ids = ids.select("log", "dn", "dt", "id").distinct()
+    ids = ids.where(F.col("dt").isNotNull()).select("log", "dn", "dt", "id").distinct()
     day_order = Window.partitionBy("log").orderBy("dt")
     days = ids.select("log", "dt").distinct()
     days = days.select("log", "dt", F.lead("dt").over(day_order).alias("next_day"), F.lag("dt").over(day_order).alias("prev_day"))

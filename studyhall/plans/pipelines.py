@@ -6,15 +6,14 @@ day rewrites that day and nothing else.  The payment history is rebuilt into
 a fresh snapshot folder and a one-row pointer table names the current one; a
 snapshot is never written over its own input.
 
-Each job persists the parsed lines it writes twice (accepted and rejected), so
-a log is parsed once per run.
+Accepted and rejected lines are written by a scan each, without a cache that
+would grow with the log.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,13 +49,9 @@ HISTORY_SCHEMA = T.StructType(
 def load_logs(spark: SparkSession, data_dir: str, warehouse: str, log_specs: tuple[specs.LogSpec, ...], mode: str = "replace") -> None:
     """Load each log into its typed table and its rejected lines into ``rejected_lines``."""
     for spec in log_specs:
-        parsed = parse_lines(raw_lines(spark, data_dir, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(accepted(parsed, spec), warehouse, spec.name, spec.partition_by, mode=mode)
-            bad = rejected(parsed, spec)
-            write_table(bad, warehouse, f"{REJECTS_TABLE}/{spec.source}", (), mode="overwrite")
-        finally:
-            parsed.unpersist()
+        parsed = parse_lines(raw_lines(spark, data_dir, spec), spec)
+        write_table(accepted(parsed, spec), warehouse, spec.name, spec.partition_by, mode=mode)
+        write_table(rejected(parsed, spec), warehouse, f"{REJECTS_TABLE}/{spec.source}", (), mode="overwrite")
 
 
 def read_log_table(spark: SparkSession, warehouse: str, spec: specs.LogSpec) -> DataFrame:

@@ -42,31 +42,12 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-# At most this many tasks per input split when a scan is spread.
-SPREAD_PER_SPLIT = 16
-
-
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over more tasks when it has fewer splits than cores.
-
-    A large input arrives as many file splits and is left as it is; a single
-    big file (one row group) would otherwise push a whole CPU-heavy stage -
-    JSON parsing, a wide fan-out join - through one task.  The spread is
-    capped per split, so a small input on a large cluster is not cut into
-    thousands of tiny tasks.
-    """
-    splits = df.rdd.getNumPartitions()
-    target = min(df.sparkSession.sparkContext.defaultParallelism, splits * SPREAD_PER_SPLIT)
-    return df.repartition(target) if splits < target else df
-
-
 def raw_lines(spark: SparkSession, data_dir: str, spec: LogSpec) -> DataFrame:
     """The raw lines of one log; dimension logs are picked out of ``dim_lines``."""
     df = raw_table(spark, data_dir, spec.table)
     if spec.log is not None:
-        # Dimension logs are small, fixed-size snapshots: filtered, not spread.
         return df.where(F.col("log") == F.lit(spec.log)).select("line")
-    return spread_if_few_splits(df.select("line"))
+    return df.select("line")
 
 
 def _raw_value(f: Field) -> str:
@@ -155,7 +136,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, specs: tuple[LogSpec, ...
         table_specs = [s for s in specs if s.table == table]
         raw = raw_table(spark, data_dir, table)
         if table_specs[0].log is None:
-            lines = spread_if_few_splits(raw.select(F.lit(table).alias("_source"), "line"))
+            lines = raw.select(F.lit(table).alias("_source"), "line")
         else:
             logs = [s.log for s in table_specs]
             lines = raw.where(F.col("log").isin(logs)).select(F.col("log").alias("_source"), "line")
