@@ -25,7 +25,7 @@ from studyhall.llm.shared import with_code
 # Skippable frames by their numbers: that of the dictionary, and the empty one between frames.
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
-# The dictionary is trained on so many records of at most so many bytes.
+# The dictionary is trained on about so many records of at most so many bytes.
 SAMPLE_RECORDS = 256
 SAMPLE_BYTES = 1 << 16
 DICTIONARY_BYTES = 1 << 16
@@ -111,7 +111,8 @@ def write_archive(pages: DataFrame, path: str, when: datetime | None = None) ->
     rows = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     short = rows.where(F.octet_length("payload").between(1, SAMPLE_BYTES))
-    sample = short.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_RECORDS).collect()
+    draw = F.shiftrightunsigned(F.xxhash64("page_id", "digest"), 11) / float(1 << 53)
+    sample = short.where(draw * pages.count() <= SAMPLE_RECORDS).collect()
     trained = build_dictionary([record(r.page_id, r.url, bytes(r.payload), r.digest, None, stamp) for r in sample])
     repeated = (
         rows.where(F.octet_length("payload") >= REVISIT_BYTES)
