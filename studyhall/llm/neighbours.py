@@ -21,7 +21,7 @@ from studyhall.llm.shared import with_code, written
 TREES = 12
 # Vectors in a leaf, about, and leaves that a query visits over all trees.
 LEAF_SIZE = 256
-LEAVES_VISITED = 60
+LEAVES_VISITED = 220
 # Vectors that the trees are built on, at most about; a leaf needs a few of them.
 SAMPLE = 50_000
 LEAST_PER_LEAF = 8
