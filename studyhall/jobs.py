@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from studyhall.plans import answer_detail as detail_plan
 from studyhall.plans import answer_stats as stats
+from studyhall.plans import learning
 from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
 from studyhall.plans import quiz_dimensions as dims_plan
@@ -185,6 +186,12 @@ def site_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_plan.site_daily_revenue(member_plan.distinct_payments(spark, data_dir))
 
 
+def advert_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, payers and revenue that each advert brought in."""
+    payments = member_plan.distinct_payments(spark, data_dir)
+    return member_plan.advert_revenue(member_latest_profile(spark, data_dir), payments, load_log(spark, data_dir, specs.ADS))
+
+
 def member_daily_run(spark: SparkSession, data_dir: str, day: str = MEMBER_DAY) -> DataFrame:
     return pipelines.member_daily_run(spark, data_dir, run_folder(spark, "members"), day)
 
@@ -334,6 +341,26 @@ def site_course_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.site_course_engagement(distinct_answers(spark, data_dir), load_log(spark, data_dir, specs.SITE_COURSES))
 
 
+def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's answers split into study sessions at pauses of over 30 minutes."""
+    return learning.study_sessions(distinct_answers(spark, data_dir))
+
+
+def activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each first day come back some days later."""
+    return learning.activity_retention(raw_table(spark, data_dir, "answer_log"))
+
+
+def mistake_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that members still get wrong, with the right answer."""
+    return learning.mistake_book(raw_table(spark, data_dir, "answer_log"), load_log(spark, data_dir, specs.QUESTIONS))
+
+
+def course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chapters begun out of all chapters, per member and course."""
+    return learning.course_progress(raw_table(spark, data_dir, "answer_log"), load_log(spark, data_dir, specs.CHAPTERS))
+
+
 def orphan_answers(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
     answers = distinct_answers(spark, data_dir).where(F.col("dt") == F.lit(day))
     ids = {

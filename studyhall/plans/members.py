@@ -349,6 +349,22 @@ def site_daily_revenue(payments: DataFrame) -> DataFrame:
     )
 
 
+def advert_revenue(profiles: DataFrame, payments: DataFrame, ads: DataFrame) -> DataFrame:
+    """Members, payers and revenue of each advert and site.
+
+    ``profiles`` holds one row per member; ``payments`` are summed per member
+    before they join it, so each counts for one advert.
+    """
+    paid = payments.groupBy(*MEMBER).agg(F.sum("amount").alias("amount"))
+    names = ads.groupBy(F.col("adid").alias("ad_id"), "dn").agg(F.min("adname").alias("adname"))
+    won = profiles.select("ad_id", *MEMBER).join(paid, MEMBER, "left").groupBy("ad_id", "dn").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count("amount").alias("payers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"),
+    )
+    return won.join(names, ["ad_id", "dn"], "left").select("ad_id", "dn", "adname", "members", "payers", "revenue")
+
+
 def latest_profiles(member_rows: DataFrame) -> DataFrame:
     """One current profile per member: greatest ``dt``, then greatest raw line.
 
