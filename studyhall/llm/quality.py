@@ -22,6 +22,8 @@ from studyhall.llm.shared import with_code, written
 ORDER = 3
 CODE_BITS = 21  # three characters fit in one signed 64-bit integer
 CHUNK = 1 << 19  # characters whose n-grams are held at a time
+# Bytes of text in a block, about: a worker holds one block at a time.
+BLOCK_BYTES = 16 << 20
 # Trusted documents' quantile and the margin above it (in nats a character) at which others are rejected.
 QUANTILE = 0.99
 MARGIN = 0.5
@@ -172,11 +174,12 @@ def perplexities(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", t
     rows = with_code(docs).select(
         F.col(key).alias("id"), F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text")
     )
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     dealt = rows.select("id", "lang", "text", block).groupBy("block")
     trusted = trusted_ids.select(F.col(key).alias("id")).distinct().select("id", block).groupBy("block")
-    asked = written(dealt.cogroup(trusted).applyInArrow(_tally_block, "block int, lang string, gram long, n long"), "grams")
+    asked = written(dealt.cogroup(trusted).applyInArrow(_tally_block, "block long, lang string, gram long, n long"), "grams")
     model = language_model(asked.where("n > 0").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     scored = asked.select("block", "lang", "gram").join(gram_scores(asked, model), ["lang", "gram"])
     kind = docs.schema[key].dataType.simpleString()
