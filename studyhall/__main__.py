@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         if data:
             cmd.add_argument("--data", required=True, help="folder of raw input tables")
         cmd.add_argument("--warehouse", required=name != "stream-answers", help="warehouse root folder")
+            cmd.add_argument("--batch", default=pipelines.FIRST_BATCH, help="name of the batch; loading it again replaces it")
         if day:
             cmd.add_argument("--day", required=True, help="run day, yyyyMMdd")
         return cmd
@@ -55,10 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"studyhall-{args.command}").getOrCreate()
     if args.command == "member-day":
-        result = pipelines.member_daily_run(spark, args.data, args.warehouse, args.day)
+        result = pipelines.member_daily_run(spark, args.data, args.warehouse, args.day, args.batch)
         result.groupBy("dn").count().show()
     elif args.command == "quiz-load":
-        pipelines.quiz_load_run(spark, args.data, args.warehouse).show(200, truncate=False)
+        pipelines.quiz_load_run(spark, args.data, args.warehouse, args.batch).show(200, truncate=False)
     elif args.command == "quiz-build":
         pipelines.quiz_warehouse_run(spark, args.warehouse, args.day).show(200, truncate=False)
     elif args.command == "quiz-reports":

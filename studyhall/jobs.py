@@ -400,7 +400,7 @@ def quiz_warehouse_run(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY)
 def quiz_report_run(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
     warehouse = run_folder(spark, "quiz-report")
     pipelines.quiz_load_run(spark, data_dir, warehouse)
-    pipelines.quiz_warehouse_run(spark, warehouse, day)
+    pipelines.write_dimensions(spark, warehouse, day)
     return pipelines.quiz_report_run(spark, warehouse, day)
 
 

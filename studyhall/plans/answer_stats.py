@@ -9,8 +9,6 @@ or capping rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,16 +211,16 @@ def orphan_answers(answers: DataFrame, dimension_ids: dict[str, DataFrame]) -> D
     ``dimension_ids`` maps a dimension name to its day's rows holding the id
     column named in :data:`ORPHAN_DIMENSIONS`.
     """
-    parts = []
+    flagged = answers
     for name, col in ORPHAN_DIMENSIONS:
-        ids = dimension_ids[name].select(col, "dn").distinct()
-        missing = answers.join(ids, [col, "dn"], "left_anti")
-        parts.append(
-            missing.groupBy("dn").agg(F.count(F.lit(1)).alias("missing"), F.countDistinct(col).alias("ids")).select(
-                "dn", F.lit(name).alias("dimension"), "missing", "ids"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        ids = dimension_ids[name].select(col, "dn").distinct().withColumn(f"_{name}", F.lit(True))
+        flagged = flagged.join(ids, [col, "dn"], "left")
+    absent = [
+        F.when(F.col(f"_{name}").isNull(), F.struct(F.lit(name).alias("dimension"), F.col(col).alias("id")))
+        for name, col in ORPHAN_DIMENSIONS
+    ]
+    missing = flagged.select("dn", F.explode(F.array_compact(F.array(*absent))).alias("of")).select("dn", "of.*")
+    return missing.groupBy("dn", "dimension").agg(F.count(F.lit(1)).alias("missing"), F.countDistinct("id").alias("ids"))
 
 
 def snapshot_changes(ids: DataFrame) -> DataFrame:

@@ -7,35 +7,48 @@ dimensions of a day are built once per application, kept with
 answers (the part that grows) still stream through each report.  Persisted
 blocks lost with an executor are recomputed from their lineage.
 
-The cache is keyed by application, data folder and day; call
-:func:`release` after the raw dimension logs of a cached day change.
+The dimensions are kept for as long as the files of ``dim_lines`` stay the
+same; once they are rewritten, the next use builds them anew.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from studyhall.plans.quiz_dimensions import QuizDimensions, build_dimensions
+from studyhall.sources.loads import raw_table
 
-_CACHE: dict[tuple[str, str, str], QuizDimensions] = {}
+_CACHE: dict[tuple[str, str, str], tuple[frozenset, QuizDimensions]] = {}
+
+
+def _files(spark: SparkSession, data_dir: str) -> frozenset:
+    """Names and times of the files that hold the dimension logs."""
+    found = raw_table(spark, data_dir, "dim_lines").select(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    return frozenset(tuple(row) for row in found.distinct().collect())
+
+
+def _parts(dims: QuizDimensions) -> tuple:
+    return dims.chapter, dims.course, dims.major, dims.paper, dims.question
 
 
 def day_dimensions(spark: SparkSession, data_dir: str, day: str) -> QuizDimensions:
-    """The five dimensions of ``day``, built once per application and reused."""
+    """The five dimensions of ``day``, built once per application and state of the logs."""
     key = (spark.sparkContext.applicationId, str(data_dir), day)
+    files = _files(spark, data_dir)
+    if key in _CACHE and _CACHE[key][0] != files:
+        for df in _parts(_CACHE.pop(key)[1]):
+            df.unpersist()
     if key not in _CACHE:
-        dims = build_dimensions(spark, data_dir, day)
-        _CACHE[key] = QuizDimensions(
-            *[d.persist(StorageLevel.MEMORY_AND_DISK) for d in (dims.chapter, dims.course, dims.major, dims.paper, dims.question)]
-        )
-    return _CACHE[key]
+        built = _parts(build_dimensions(spark, data_dir, day))
+        _CACHE[key] = files, QuizDimensions(*[d.persist(StorageLevel.MEMORY_AND_DISK) for d in built])
+    return _CACHE[key][1]
 
 
 def release(spark: SparkSession | None = None) -> None:
     """Drop cached snapshots (of one application, or all)."""
     app = spark.sparkContext.applicationId if spark is not None else None
     for key in [k for k in _CACHE if app is None or k[0] == app]:
-        dims = _CACHE.pop(key)
-        for df in (dims.chapter, dims.course, dims.major, dims.paper, dims.question):
+        for df in _parts(_CACHE.pop(key)[1]):
             df.unpersist()

@@ -227,6 +227,17 @@ def daily_member_payments(payments: DataFrame, vip_levels: DataFrame, day: str)
     )
 
 
+def payment_days(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
+    """Payment total and highest VIP level per member and day, starting on that day."""
+    vip = vip_levels.select("vip_id", "vip_level", "dn")
+    return (
+        payment_amounts(payments.where("dt is not null")).join(vip, ["vip_id", "dn"])
+        .groupBy("uid", "dn", "dt")
+        .agg(F.sum("amount").cast(MONEY_TOTAL).alias("paymoney"), F.max("vip_level").alias("vip_level"))
+        .select("uid", "paymoney", "vip_level", yyyymmdd_to_iso("dt").alias("start_time"), F.lit(OPEN_END).alias("end_time"), "dn")
+    )
+
+
 def payment_history(payments: DataFrame, vip_levels: DataFrame, day: str) -> DataFrame:
     """Type-2 history of cumulative payments for every paying day up to ``day``.
 
@@ -234,15 +245,7 @@ def payment_history(payments: DataFrame, vip_levels: DataFrame, day: str) -> Dat
     first, then a window per member accumulates totals and closes intervals.
     Equal to merging the days one at a time in any order.
     """
-    day = validate_day(day)
-    pay = payment_amounts(payments.where(F.col("dt") <= F.lit(day)))
-    vip = vip_levels.select("vip_id", "vip_level", "dn")
-    daily = (
-        pay.join(vip, ["vip_id", "dn"])
-        .groupBy("uid", "dn", "dt")
-        .agg(F.sum("amount").cast(MONEY_TOTAL).alias("paymoney"), F.max("vip_level").alias("vip_level"))
-        .select("uid", "dn", "paymoney", "vip_level", yyyymmdd_to_iso("dt").alias("start_time"))
-    )
+    daily = payment_days(payments.where(F.col("dt") <= F.lit(validate_day(day))), vip_levels)
     return _history_columns(close_versions(daily, MEMBER, "paymoney"))
 
 

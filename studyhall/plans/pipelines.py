@@ -1,8 +1,10 @@
 """Entry jobs that write the warehouse: member day, quiz loads, quiz warehouse, reports.
 
-A warehouse is a root folder of partitioned Parquet tables.  Loads and
-builders replace only the partitions present in their output, so rerunning a
-day rewrites that day and nothing else.  The payment history is rebuilt into
+A warehouse is a root folder of partitioned Parquet tables.  Builders replace
+only the partitions present in their output, so rerunning a day rewrites that
+day and nothing else.  Logs arrive in batches: each has a folder of its own in
+the tables that grow, so a later batch adds its rows to days already loaded,
+and loading a batch again replaces that batch alone.  The payment history is rebuilt into
 a fresh snapshot folder and a one-row pointer table names the current one; a
 snapshot is never written over its own input.
 
@@ -12,8 +14,10 @@ would grow with the log.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +29,10 @@ from studyhall.plans import reports as report_plan
 from studyhall.sources import specs
 from studyhall.plans.answer_stats import answers_deduplicated
 from studyhall.sources.loads import accepted, load_answers, parse_lines, raw_lines, raw_table, rejected
-from studyhall.sources.tables import read_table, table_path, write_table
+from studyhall.sources.tables import read_stored, read_table, table_path, write_table
 
 REJECTS_TABLE = "rejected_lines"
+FIRST_BATCH = "first"
 REJECTS_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType(), True) for n in ("source", "line", "reason")]
 )
@@ -46,12 +51,21 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def load_logs(spark: SparkSession, data_dir: str, warehouse: str, log_specs: tuple[specs.LogSpec, ...], mode: str = "replace") -> None:
-    """Load each log into its typed table and its rejected lines into ``rejected_lines``."""
+def load_logs(spark: SparkSession, data_dir: str, warehouse: str, log_specs: tuple[specs.LogSpec, ...], batch: str = FIRST_BATCH) -> None:
+    """Load each log of a batch into its typed table and its rejected lines into ``rejected_lines``.
+
+    Snapshot tables whose spec doesn't append replace the days and sites present.
+    Rejected lines of every batch are kept.
+    """
+    if not re.fullmatch("[A-Za-z0-9_-]+", batch):
+        raise ValueError(f"a batch is named by letters, digits, _ and -, got {batch!r}")
     for spec in log_specs:
         parsed = parse_lines(raw_lines(spark, data_dir, spec), spec)
-        write_table(accepted(parsed, spec), warehouse, spec.name, spec.partition_by, mode=mode)
-        write_table(rejected(parsed, spec), warehouse, f"{REJECTS_TABLE}/{spec.source}", (), mode="overwrite")
+        if spec.appends:
+            write_table(accepted(parsed, spec), warehouse, f"{spec.name}/batch={batch}", spec.partition_by, mode="overwrite")
+        else:
+            write_table(accepted(parsed, spec), warehouse, spec.name, spec.partition_by, mode="replace")
+        write_table(rejected(parsed, spec), warehouse, f"{REJECTS_TABLE}/{spec.source}/batch={batch}", (), mode="overwrite")
 
 
 def read_log_table(spark: SparkSession, warehouse: str, spec: specs.LogSpec) -> DataFrame:
@@ -60,7 +74,7 @@ def read_log_table(spark: SparkSession, warehouse: str, spec: specs.LogSpec) ->
 
 def read_rejects(spark: SparkSession, warehouse: str, log_specs: tuple[specs.LogSpec, ...]) -> DataFrame:
     paths = [table_path(warehouse, f"{REJECTS_TABLE}/{s.source}") for s in log_specs]
-    return spark.read.schema(REJECTS_SCHEMA).parquet(*paths)
+    return spark.read.schema(REJECTS_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
 
 
 # ------------------------------------------------------------------ members
@@ -79,12 +93,32 @@ def current_history(spark: SparkSession, warehouse: str) -> DataFrame | None:
     """The current payment-history snapshot, or None before the first run."""
     try:
         row = spark.read.parquet(table_path(warehouse, HISTORY_POINTER)).first()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else spark.read.schema(HISTORY_SCHEMA).parquet(row["path"])
 
 
-def member_daily_run(spark: SparkSession, data_dir: str, warehouse: str, day: str) -> DataFrame:
+def merge_payments(spark: SparkSession, warehouse: str, batch: str) -> DataFrame:
+    """Merge a loaded batch of payments into the current history and return the new snapshot.
+
+    The days that the batch touches are summed again, for its members only, from
+    the payments of all batches; their later versions follow.  Batches in any
+    order, repeats included, give the same history as building it in one pass.
+    """
+    payments = read_log_table(spark, warehouse, specs.PAYMENTS)
+    new = spark.read.schema(specs.PAYMENTS.schema).parquet(table_path(warehouse, f"{specs.PAYMENTS.name}/batch={batch}"))
+    touched = payments.join(new.select("uid", "dn", "dt").distinct(), ["uid", "dn", "dt"], "left_semi")
+    day_rows = member_plan.payment_days(touched, read_log_table(spark, warehouse, specs.VIP_LEVELS))
+    history = current_history(spark, warehouse)
+    if history is None:
+        history = spark.createDataFrame([], HISTORY_SCHEMA)
+    path = write_history_snapshot(spark, warehouse, member_plan.merge_payment_day(history, day_rows), batch)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+
+
+def member_daily_run(spark: SparkSession, data_dir: str, warehouse: str, day: str, batch: str = FIRST_BATCH) -> DataFrame:
     """Load the six member logs, build the day's profiles and a new history snapshot.
 
     Returns the payment history after the run (all paying days up to ``day``).
@@ -92,7 +126,7 @@ def member_daily_run(spark: SparkSession, data_dir: str, warehouse: str, day: st
     writes an identical new snapshot.
     """
     day = member_plan.validate_day(day)
-    load_logs(spark, data_dir, warehouse, specs.MEMBER_SPECS)
+    load_logs(spark, data_dir, warehouse, specs.MEMBER_SPECS, batch)
     t = {s.name: read_log_table(spark, warehouse, s) for s in specs.MEMBER_SPECS}
     profile = member_plan.member_profile(
         t["members"], t["registrations"], t["ads"], t["member_sites"], t["payments"], t["vip_levels"], day
@@ -123,12 +157,12 @@ def payment_history_replay(spark: SparkSession, payments: DataFrame, vip_levels:
 # ------------------------------------------------------------------ quizzes
 
 
-def quiz_load_run(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+def quiz_load_run(spark: SparkSession, data_dir: str, warehouse: str, batch: str = FIRST_BATCH) -> DataFrame:
     """Load the sixteen quiz dimension logs and the answers into day tables.
 
     Returns the rows written per table, day and site.
     """
-    load_logs(spark, data_dir, warehouse, specs.QUIZ_DIMENSION_SPECS)
+    load_logs(spark, data_dir, warehouse, specs.QUIZ_DIMENSION_SPECS, batch)
     write_table(load_answers(spark, data_dir), warehouse, "answers", ("dt", "dn"), mode="replace")
     return table_counts(spark, warehouse, [s.name for s in specs.QUIZ_DIMENSION_SPECS] + ["answers"])
 
@@ -142,9 +176,8 @@ def table_counts(spark: SparkSession, warehouse: str, names: list[str]) -> DataF
     """
     parts = []
     for name in names:
-        df = spark.read.option("basePath", table_path(warehouse, name)).parquet(table_path(warehouse, name))
         parts.append(
-            df.groupBy(F.col("dt").cast("string").alias("dt"), F.col("dn"))
+            read_stored(spark, warehouse, name).groupBy("dt", "dn")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table"), "dt", "dn", "rows")
         )
@@ -170,12 +203,17 @@ def _warehouse_dimensions(spark: SparkSession, warehouse: str, day: str) -> dims
 DIMENSION_TABLES = ("dws_chapter", "dws_course", "dws_major", "dws_paper", "dws_question")
 
 
-def quiz_warehouse_run(spark: SparkSession, warehouse: str, day: str) -> DataFrame:
-    """Build the five dimensions of ``day`` and the wide answer detail from loaded tables."""
+def write_dimensions(spark: SparkSession, warehouse: str, day: str) -> None:
+    """Build the five dimensions of ``day`` from loaded tables; the reports need no more."""
     day = member_plan.validate_day(day)
     dims = _warehouse_dimensions(spark, warehouse, day)
     for name, df in zip(DIMENSION_TABLES, (dims.chapter, dims.course, dims.major, dims.paper, dims.question)):
         write_table(df, warehouse, name, ("dt", "dn"), mode="replace")
+
+
+def quiz_warehouse_run(spark: SparkSession, warehouse: str, day: str) -> DataFrame:
+    """Build the five dimensions of ``day`` and the wide answer detail from loaded tables."""
+    write_dimensions(spark, warehouse, day)
     answers = read_table(spark, warehouse, "answers", specs.ANSWER_SCHEMA).where(F.col("dt") == F.lit(day))
     stored = _stored_dimensions(spark, warehouse, day)
     write_table(detail_plan.answer_detail(answers, stored), warehouse, "answer_detail", ("dt", "dn"), mode="replace")
@@ -184,8 +222,7 @@ def quiz_warehouse_run(spark: SparkSession, warehouse: str, day: str) -> DataFra
 
 def _stored_dimensions(spark: SparkSession, warehouse: str, day: str) -> dims_plan.QuizDimensions:
     def read(name: str) -> DataFrame:
-        df = spark.read.option("basePath", table_path(warehouse, name)).parquet(table_path(warehouse, name))
-        return df.withColumn("dt", F.col("dt").cast("string")).where(F.col("dt") == F.lit(day))
+        return read_stored(spark, warehouse, name).where(F.col("dt") == F.lit(day))
 
     return dims_plan.QuizDimensions(*[read(n) for n in DIMENSION_TABLES])
 

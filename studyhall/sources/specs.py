@@ -56,6 +56,11 @@ class LogSpec:
     fields: tuple[Field, ...] = field(default_factory=tuple)
     partition_by: tuple[str, ...] = ("dt", "dn")
 
+    @property
+    def appends(self) -> bool:
+        """Later batches add rows to the table; the other tables replace the days or sites present."""
+        return self.partition_by == ("dt", "dn") and self.name not in ("registrations", "members", "chapters")
+
     @property
     def source(self) -> str:
         """Name used for rejected lines: the log name, or the raw table name."""

@@ -73,6 +73,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a written table whose columns aren't declared; days and sites stay text (``007`` isn't the number 7)."""
+    path = table_path(root, name)
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType(), True) if f.name in ("dt", "dn") else f for f in found]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -68,3 +68,30 @@ def test_deduplicated_answers_written_by_day_and_site(spark, odd_dir, scratch):
     assert written.agg(F.sum("copies")).first()[0] == raw.count()
     assert written.count() == raw.dropDuplicates().count()
     assert summary.agg(F.sum("rows")).first()[0] == written.count()
+
+
+def _payments(spark, folder, *lines):
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{folder}/payment_lines.parquet")
+    return folder
+
+
+def test_later_batches_add_payments_and_repeats_change_nothing(spark, scratch):
+    # Made-up payments; the second batch is late for the first batch's day.
+    line = '{"uid":"1","paymoney":"%s","vip_id":"3","siteid":"1","dt":"%s","dn":"007"}'
+    first = _payments(spark, f"{scratch}/a", line % ("1.5", "20240311"), line % ("2", "20240312"), "junk")
+    late = _payments(spark, f"{scratch}/b", line % ("4", "20240311"), "more junk")
+    levels = spark.createDataFrame([{"vip_id": 3, "vip_level": "gold", "dn": "007"}], "vip_id bigint, vip_level string, dn string")
+    columns = [F.col(f.name) if f.name in levels.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in specs.VIP_LEVELS.schema]
+
+    def run(warehouse, batches):
+        write_table(levels.select(*columns), warehouse, specs.VIP_LEVELS.name, specs.VIP_LEVELS.partition_by)
+        for batch, folder in batches:
+            P.load_logs(spark, folder, warehouse, (specs.PAYMENTS,), batch)
+            history = P.merge_payments(spark, warehouse, batch)
+        assert P.read_log_table(spark, warehouse, specs.PAYMENTS).count() == 3
+        assert P.read_rejects(spark, warehouse, (specs.PAYMENTS,)).count() == 2
+        return sorted((str(r.paymoney), r.start_time, r.end_time, r.dn) for r in history.collect())
+
+    expected = [("5.5000", "2024-03-11", "2024-03-12", "007"), ("7.5000", "2024-03-12", "9999-12-31", "007")]
+    assert run(f"{scratch}/w1", [("a", first), ("b", late), ("a", first)]) == expected
+    assert run(f"{scratch}/w2", [("b", late), ("a", first), ("b", late)]) == expected
