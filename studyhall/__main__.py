@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
         if data:
             cmd.add_argument("--data", required=True, help="folder of raw input tables")
         cmd.add_argument("--warehouse", required=name != "stream-answers", help="warehouse root folder")
+        if name in ("member-day", "quiz-load"):
             cmd.add_argument("--batch", default=pipelines.FIRST_BATCH, help="name of the batch; loading it again replaces it")
         if day:
             cmd.add_argument("--day", required=True, help="run day, yyyyMMdd")
