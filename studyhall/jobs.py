@@ -12,13 +12,12 @@ when no checkpoint folder is set.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyhall.plans import answer_detail as detail_plan
 from studyhall.plans import answer_stats as stats
+from studyhall.plans import accounts as account_plan
 from studyhall.plans import learning
 from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
@@ -34,7 +33,7 @@ from studyhall.sources.loads import (
     raw_table,
     rejected_lines as rejected_line_rows,
 )
-from studyhall.sources.tables import checkpoint_root, write_table
+from studyhall.sources.tables import run_folder, write_table
 from studyhall.streaming import answers as streams
 
 # Default run days: the quiz reports' day and the member day (history up to it).
@@ -46,12 +45,6 @@ AS_OF_DATE = "2024-03-12"
 REPLAY_DAYS = ("20240311", "20240313", "20240312", "20240312")
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's written tables, under the shared checkpoint folder."""
-    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/studyhall-{name}-{uuid.uuid4().hex}"
-
-
 # ------------------------------------------------------------------ loads
 
 
@@ -166,6 +159,11 @@ def member_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_plan.latest_profiles(member_plan.parsed_member_rows(spark, data_dir))
 
 
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member accounts grouped by shared phone numbers and mail addresses."""
+    return account_plan.linked_accounts(raw_table(spark, data_dir, "member_lines"))
+
+
 def member_site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return member_plan.member_site_conflicts(load_log(spark, data_dir, specs.MEMBERS))
 

@@ -9,6 +9,8 @@ text (partition discovery would otherwise turn ``20240311`` into an int).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,3 +86,20 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, if the session names one."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's written tables, under the shared checkpoint folder."""
+    base = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/studyhall-{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new run folder and read back.
+
+    Cuts the lineage: later steps reread files that every executor can reach,
+    so neither a lost executor nor a second use repeats the work.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
