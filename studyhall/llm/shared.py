@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: written intermediate tables, inputs, and code for the workers."""
+"""Helpers shared by the text operators: inputs, and code for the workers."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pathlib import Path
 import studyhall
 from pyspark.sql import DataFrame, SparkSession
 
-from studyhall.jobs import run_folder
-
 
 @cache
 def _packed() -> str:
@@ -32,16 +30,5 @@ def with_code(df: DataFrame) -> DataFrame:
     return df
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared run folder and read back.
-
-    Cuts the lineage: later steps reread files that every executor can reach,
-    so neither a lost executor nor a second use repeats the work.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
