@@ -6,6 +6,9 @@ dealt into blocks; the distinct n-grams of a block are joined with the model
 once, and the block's documents are scored from what that join returns.  A
 document is rejected when its perplexity lies above a quantile of the trusted
 documents' perplexities in its language.
+
+Tables with one row a language are broadcast: joined by shuffles, most rows would
+go to the few tasks of the most frequent languages.
 """
 
 from __future__ import annotations
@@ -118,7 +121,7 @@ def language_model(counts: DataFrame) -> list[DataFrame]:
             ],
         )
         cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        each = counts.join(discounts, "lang").select(
+        each = counts.join(F.broadcast(discounts), "lang").select(
             "lang", "gram", "n", cut.alias("cut"), F.shiftright("gram", CODE_BITS).alias("context")
         )
         contexts = each.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("spare"))
@@ -203,12 +206,12 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text:
     scores = written(perplexities(docs, trusted_ids, key, text, lang), "perplexities")
     usual = scores.groupBy("lang").agg((-F.sum("score") / F.sum("characters")).alias("usual"))
     loss = (-F.col("score") + PRIOR_CHARACTERS * F.col("usual")) / (F.col("characters") + PRIOR_CHARACTERS)
-    drawn = scores.join(usual, "lang").select(key, "lang", "characters", loss.alias("loss"))
+    drawn = scores.join(F.broadcast(usual), "lang").select(key, "lang", "characters", loss.alias("loss"))
     own = trusted_ids.select(key).distinct()
     limits = drawn.join(own, key, "left_semi").groupBy("lang").agg(
         (F.percentile_approx("loss", QUANTILE, 10_000) + MARGIN).alias("limit")
     )
-    judged = drawn.join(limits, "lang", "left")
+    judged = drawn.join(F.broadcast(limits), "lang", "left")
     return judged.select(
         key,
         "lang",
