@@ -87,7 +87,8 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang")
     rows = with_code(labelled).select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = rows.join(sizes, "lang").where(draw * F.col("rows") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
+    # One row a language; broadcast, so that texts aren't shuffled by language.
+    sample = rows.join(F.broadcast(sizes), "lang").where(draw * F.col("rows") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
