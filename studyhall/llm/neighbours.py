@@ -2,7 +2,7 @@
 
 The trees are built on a bounded sample; every vector is then filed under its leaf
 in each tree.  A query walks all trees through one priority queue, the most
-promising branch first, until it has visited a given number of leaves.  Vectors
+promising branch first, until it has visited a given share of all leaves.  Vectors
 filed in those leaves are compared exactly.
 """
 
@@ -20,9 +20,12 @@ from studyhall.llm.shared import with_code
 from studyhall.sources.tables import written
 
 TREES = 12
-# Vectors in a leaf, about, and leaves that a query visits over all trees.
+# Vectors in a leaf, about.
 LEAF_SIZE = 256
-LEAVES_VISITED = 220
+# Share of all trees' leaves that a query visits, so that recall holds as the table
+# grows, and the least number of them, for small tables.
+SHARE_VISITED = 0.072
+LEAST_VISITED = 220
 # Vectors that the trees are built on, at most about; a leaf needs a few of them.
 SAMPLE = 50_000
 LEAST_PER_LEAF = 8
@@ -127,14 +130,15 @@ def _nearest_in_leaf(k: int):
 
 
 def nearest_neighbours(
-    table: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: str = "embedding", visits: int = LEAVES_VISITED
+    table: DataFrame, is_query, k: int = 20, key: str = "vec_id", vector: str = "embedding", visits: int | None = None
 ) -> DataFrame:
     """The ``k`` nearest other rows of every query row by inner product.
 
     ``is_query`` is a condition on ``table``'s columns.  Returns ``query_id``,
     ``rank`` (from 1), the neighbour's key and ``score``, the inner product in double precision;
     ties go to the smaller key.  Vectors that are null, zero, of another length
-    than most, or hold a null, NaN or infinite component take no part.  Equal
+    than most, or hold a null, NaN or infinite component take no part.  ``visits``
+    is the number of leaves a query visits, by default a fixed share of them.  Equal
     vectors are filed and searched once and share the result, each without itself.
     Keys must be whole numbers without repeats; other columns are ignored.
     """
@@ -164,6 +168,8 @@ def nearest_neighbours(
     points = _matrix(sample.column("vector")) if len(sample) else np.zeros((0, usual.size))
     leaf_size = max(LEAST_PER_LEAF, round(LEAF_SIZE * len(points) / usual.n))
     forest = Forest(points, float(np.sqrt(usual.longest)), leaf_size)
+    if visits is None:
+        visits = max(LEAST_VISITED, round(SHARE_VISITED * forest.leaves))
     schema = pa.schema({"leaf": pa.int64(), "id": pa.int64(), "vector": pa.list_(pa.float64())})
 
     def spread(batches: Iterator[pa.RecordBatch], leaves_of) -> Iterator[pa.RecordBatch]:

@@ -263,3 +263,12 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert hits / (20 * len(queries)) >= 0.9
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_neighbours_keep_their_recall_with_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_SIZE", 8)
+    vectors = np.random.default_rng(2).normal(size=(8000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 200 == 0).collect()
+    best = {q: set(np.argsort(-np.where(np.arange(8000) == q, -np.inf, vectors @ vectors[q]))[:20].tolist()) for q in range(0, 8000, 200)}
+    assert sum(r.vec_id in best[r.query_id] for r in found) / (20 * len(best)) >= 0.9
