@@ -22,17 +22,26 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", re.ASCII)
-NUMBER = re.compile(
-    r"""(?<![\w])(?:
-      (?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-])
-    | (?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-    | (?P<social>\d{3}-\d{2}-\d{4})(?!-?\d)
-    | (?P<account>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
-    | (?P<card>\d(?:[ -]?\d){12,18})(?![ -]?\d)
-    | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4})(?!\d)
-    )""",
-    re.ASCII | re.VERBOSE,
-)
+# Where a number can start.
+PLACE = re.compile(r"(?<!\w)(?=[+(]?\d|[A-Z]{2}\d)", re.ASCII)
+# Formats in the order in which they are tried at a place.
+FORMATS = [
+    (name, re.compile(pattern, re.ASCII))
+    for name, pattern in (
+        ("date", r"(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?![\w/-])"),
+        ("address", r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
+        ("social", r"\d{3}-\d{2}-\d{4}(?!-?\d)"),
+        ("account", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+        # Cards in one run of digits, or in the groups printed on them with one kind of separator.
+        ("card", r"\d{13,19}(?!\d)"),
+        ("card", r"\d{4}([ -])(?:\d{4}\1\d{4}\1(?:\d{4}|\d)|\d{6}\1\d{4,5})(?!\d)"),
+        ("card", r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}|\d{6}[ -]\d{13})(?!\d)"),
+        ("phone", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
+        ("phone", r"\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"),
+    )
+]
+# A card number in any other groups, with nothing but the number in its row of digits.
+LOOSE_CARD = re.compile(r"(?=\d(?:[ -]?\d){12,18}(?![ -]?\d))\d{1,12}(?:[ -]\d{1,12})+", re.ASCII)
 
 
 class Permutation:
@@ -77,7 +86,10 @@ def _digits(text: str) -> str:
 
 
 class Pseudonymizer:
-    """Replaces the personal data of a text; values that fail validation stay."""
+    """Replaces the personal data of a text; values that fail validation stay.
+
+    The methods named after formats return None for a value that fails.
+    """
 
     def __init__(self, secret: bytes) -> None:
         self.permute = Permutation(secret)
@@ -85,7 +97,35 @@ class Pseudonymizer:
     def text(self, text: str) -> str:
         if "@" in text:
             text = EMAIL.sub(lambda m: self.email(m[1], m[2]), text)
-        return NUMBER.sub(lambda m: getattr(self, m.lastgroup)(m[0]), text)
+        out, done, tried = [], 0, 0
+        for place in PLACE.finditer(text):
+            at = place.start()
+            if at < done:
+                continue
+            found = self._found(text, at)
+            if not found and at >= tried and (loose := LOOSE_CARD.match(text, at)):
+                tried = loose.end()
+                new = self.card(loose[0])
+                # A number in a usual format further on goes first.
+                if new and not any(self._found(text, p.start()) for p in PLACE.finditer(text, at + 1, tried)):
+                    found = tried, new
+            if found:
+                out += text[done:at], found[1]
+                done = found[0]
+        return "".join(out) + text[done:]
+
+    def _found(self, text: str, at: int) -> tuple[int, str] | None:
+        """End and pseudonym of the valid number that starts at ``at``, in the first format that fits."""
+        for name, pattern in FORMATS:
+            match = pattern.match(text, at)
+            while match:
+                new = getattr(self, name)(match[0])
+                if new is not None:
+                    return match.end(), new
+                # Shorter numbers end before a separator.
+                cut = max(match[0].rfind(" "), match[0].rfind("-"))
+                match = pattern.match(text, at, at + cut) if cut > 0 else None
+        return None
 
     def _number(self, digits: str, purpose: str) -> str:
         return str(self.permute(int(digits), 10 ** len(digits), purpose)).zfill(len(digits))
@@ -103,7 +143,7 @@ class Pseudonymizer:
             out.append(c if n == 1 else str(digit) if n == 10 else chr(97 + digit))
         return f"{''.join(reversed(out))}@{host}"
 
-    def date(self, text: str) -> str:
+    def date(self, text: str) -> str | None:
         """Valid days from 1900 to 2099, year first or last; the day comes first where both readings are valid."""
         sign = re.search(r"\D", text)[0]
         parts = text.split(sign)
@@ -118,40 +158,40 @@ class Pseudonymizer:
                 for i, value in zip(order, (new.year, new.month, new.day)):
                     parts[i] = str(value).zfill(len(parts[i]))
                 return sign.join(parts)
-        return text
+        return None
 
-    def address(self, text: str) -> str:
+    def address(self, text: str) -> str | None:
         """IPv4 addresses; octets above 255 fail."""
         octets = [int(x) for x in text.split(".")]
         if max(octets) > 255:
-            return text
+            return None
         new = self.permute(int.from_bytes(bytes(octets), "big"), 1 << 32, "address")
         return ".".join(map(str, new.to_bytes(4, "big")))
 
-    def social(self, text: str) -> str:
+    def social(self, text: str) -> str | None:
         """Social security numbers; areas 000, 666 and 900 up, group 00 and serial 0000 are never issued."""
         area, group, serial = text.split("-")
         if area in ("000", "666") or area >= "900" or group == "00" or serial == "0000":
-            return text
+            return None
         return _refill(text, self._number(_digits(text), "social"))
 
-    def account(self, text: str) -> str:
+    def account(self, text: str) -> str | None:
         """IBANs; the digits after the country change and the check digits are made anew."""
         plain = text.replace(" ", "")
         value = lambda s: int("".join(str(int(c, 36)) for c in s))
         if value(plain[4:] + plain[:4]) % 97 != 1:
-            return text
+            return None
         fixed, digits = plain[4:], _digits(plain[4:])
         fixed = _refill(fixed, self._number(digits, f"account {plain[:2]}")) if digits else fixed
         check = 98 - value(f"{fixed}{plain[:2]}00") % 97
         fresh = iter(f"{plain[:2]}{check:02d}{fixed}")
         return "".join(c if c == " " else next(fresh) for c in text)
 
-    def card(self, text: str) -> str:
+    def card(self, text: str) -> str | None:
         """Card numbers of 13 to 19 digits with a right check digit."""
         digits = _digits(text)
         if luhn_digit(digits[:-1]) != digits[-1]:
-            return text
+            return None
         payload = self._number(digits[:-1], "card")
         return _refill(text, payload + luhn_digit(payload))
 

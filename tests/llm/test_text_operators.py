@@ -148,6 +148,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert out[3:] == texts[3:]
 
 
+def test_numbers_next_to_other_numbers_get_pseudonyms():
+    # Made-up personal data; the cards and accounts are well-known examples.
+    change = pseudonyms.Pseudonymizer(b"made-up secret").text
+    card, spaced, short, phone = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "555-123-4567"
+    account = "ES91 2100 0418 4502 0005 1332"
+    rows = [(card, " ", card), (card, "-", card), (card, " 12/27"), (card, " 123"), (spaced, " ", spaced), (spaced, " 12/27"), (spaced, " 123")]
+    rows += [("12 ", card), ("12 ", spaced), (short, " ", card), (phone, " 2024"), (phone, " ", card), ("1234567890123456 ", card), (account, " EUR 20")]
+    for parts in rows:
+        assert change("".join(parts)) == "".join(map(change, parts)) != "".join(parts)
+    assert change("4111-1111 1111-1111").replace("-", "").replace(" ", "") == change(card)
+    for text in ("4111 1111 1111 1112", "41111111111111111111", "12 34 56"):
+        assert change(text) == text
+
+
 # --------------------------------------------------------- decontamination
 
 
