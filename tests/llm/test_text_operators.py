@@ -184,6 +184,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontamination.contaminated(docs, tests.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_every_allowed_replacement(spark):
+    texts, expected = [], set()
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (1, 4, 5, 9, 10, 11, 12)}
+    for n, words in items.items():
+        allowed = n - -(-4 * n // 5)
+        for count in range(min(n, allowed + 1) + 1):
+            for replaced in combinations(range(n), count):
+                if count <= allowed:
+                    expected.add((len(texts), n, n - count))
+                passage = " ".join("other" if i in replaced else w for i, w in enumerate(words))
+                texts.append(passage if len(texts) % 2 else f"before it {passage} after it")
+        if allowed:
+            expected |= {(len(texts), n, n - allowed), (len(texts) + 1, n, n - allowed)}
+            texts += [" ".join(words[allowed:]), " ".join(words[:-allowed])]
+    tests = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts), tests).collect()
+    assert {(r.doc_id, r.item_id, r.same_words) for r in found} == expected
+
+
 # --------------------------------------------------------------- page text
 
 
