@@ -19,7 +19,7 @@ from studyhall.llm.shared import with_code
 
 LENGTHS = (1, 2, 3)
 PROFILE_SIZE = 400
-# Labelled documents learned from, about, per language.
+# Distinct labelled texts learned from, about, per language.
 SAMPLE_PER_LANGUAGE = 4_000
 CHUNK = 1 << 20
 UNKNOWN = "und"
@@ -80,15 +80,16 @@ class Profiles:
 def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Profiles:
     """Profiles of all languages of ``labelled``; rows without text or language are left out.
 
-    Learns from about ``SAMPLE_PER_LANGUAGE`` rows of each language, chosen by a
-    hash of their text.  The profiles, a few hundred n-grams a language, are
-    gathered by the driver.
+    Learns from about ``SAMPLE_PER_LANGUAGE`` distinct texts of each language,
+    chosen by their hash; copies of a text count once.  The profiles, a few hundred
+    n-grams a language, are gathered by the driver.
     """
     rows = with_code(labelled).select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    # One row a language; broadcast, so that texts aren't shuffled by language.
-    sample = rows.join(F.broadcast(sizes), "lang").where(draw * F.col("rows") <= SAMPLE_PER_LANGUAGE).select("lang", "text")
+    # One row a language; broadcast, so that only the drawn texts are shuffled, to leave out copies.
+    drawn = rows.join(F.broadcast(sizes), "lang").where(draw * F.col("texts") <= SAMPLE_PER_LANGUAGE)
+    sample = drawn.select("lang", "text").distinct()
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -231,6 +231,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in out)
 
 
+def test_copies_of_a_text_do_not_change_the_profiles(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 50)
+    rows = [("en", sentence(i, 6)) for i in range(200)]
+    learned = [language.learn_profiles(spark.createDataFrame(r, "lang string, text string")) for r in (rows, rows + rows[:40] * 30)]
+    assert np.array_equal(learned[0].grams, learned[1].grams) and np.array_equal(learned[0].ranks, learned[1].ranks)
+
+
 # ----------------------------------------------------------------- quality
 
 
