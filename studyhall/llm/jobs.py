@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyhall.llm import bpe, decontamination, html_text, language, neighbours, pseudonyms, quality, sharding, simhash, warc
+from studyhall.llm import alignment, bpe, decontamination, html_text, language, licences, neighbours, pseudonyms, quality, sharding, simhash, warc
 from studyhall.llm.shared import read_table
 from studyhall.sources.tables import run_folder
 
@@ -91,3 +91,14 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and round-trip digests of every document."""
     return bpe.token_digests(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.alignments(read_table(spark, data_dir, "documents"), tokenizer_file(), pieces)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names."""
+    return licences.licence_labels(read_table(spark, data_dir, "documents"))
