@@ -46,13 +46,32 @@ def object_schema(keys: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _bare_number_pattern(depth: int = 3) -> str:
+    """Pattern of a bare number that an object's own key holds, with all that stands before it.
+
+    Strings, and objects and lists in up to ``depth`` levels, are passed over as they are.
+    Only what JSON allows as a number matches, so malformed ones still fail to parse.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = "(?!)"
+    for _ in range(depth):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    before = rf'(?:^\{{|[^"\[{{]++|{nested}|{string}(?!\s*+:\s*+-?[0-9]))*+{string}\s*+:\s*+'
+    return rf"\G({before})(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}}])"
+
+
+BARE_NUMBER = _bare_number_pattern()
+
+
 def parse_object(trimmed: Column, keys: list[str]) -> Column:
     """Parse text into a struct of the given keys, every value as text.
 
-    A bare number comes back as its JSON number text (Jackson's rendering, so
-    ``1.50`` reads as ``1.5``); a missing key or JSON ``null`` is NULL.
+    A bare number comes back as it is written (``1.50``): it is put in quotes
+    first, as the JSON reader would render it anew.  A missing key or JSON
+    ``null`` is NULL.
     """
-    return F.from_json(trimmed, object_schema(keys), STRICT_JSON_OPTIONS)
+    quoted = F.regexp_replace(trimmed, BARE_NUMBER, '$1"$2"')
+    return F.from_json(quoted, object_schema(keys), STRICT_JSON_OPTIONS)
 
 
 def parsed_ok(parsed: Column) -> Column:

@@ -56,7 +56,7 @@ def int_or_zero(text: Column | str) -> Column:
     NULL, which the loads treat as a reason to reject the line.
     """
     t = _col(text)
-    as_int = t.try_cast("decimal(38,6)").try_cast("bigint")
+    as_int = t.try_cast("decimal(38,19)").try_cast("bigint")
     whole = F.substring_index(t, ".", 1).try_cast("bigint")
     plain = t.rlike("^[ +-]*[0-9]+[.][0-9]* *$")
     return F.when(t.isNull(), F.lit(0).cast("bigint")).when(plain, whole).otherwise(as_int)

@@ -34,7 +34,7 @@ def strip_ws(x: str) -> str:
 
 
 def int_or_zero(x: str) -> str:
-    return f"CASE WHEN {x} IS NULL THEN CAST(0 AS BIGINT) WHEN {x} RLIKE '^[ +-]*[0-9]+[.][0-9]* *$' THEN try_cast(substring_index({x}, '.', 1) AS BIGINT) ELSE try_cast(try_cast({x} AS DECIMAL(38,6)) AS BIGINT) END"
+    return f"CASE WHEN {x} IS NULL THEN CAST(0 AS BIGINT) WHEN {x} RLIKE '^[ +-]*[0-9]+[.][0-9]* *$' THEN try_cast(substring_index({x}, '.', 1) AS BIGINT) ELSE try_cast(try_cast({x} AS DECIMAL(38,19)) AS BIGINT) END"
 
 
 def score1(x: str) -> str:

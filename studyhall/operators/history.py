@@ -40,20 +40,30 @@ def daily_amounts(history: DataFrame, key: list[str], amount: str, start: str =
     return history.withColumn(amount, own.cast(history.schema[amount].dataType))
 
 
-def merge_day(history: DataFrame, day_rows: DataFrame, key: list[str], amount: str, start: str = "start_time", end: str = "end_time") -> DataFrame:
-    """Merge one day's versions into a history.
+def merge_day(
+    history: DataFrame,
+    day_rows: DataFrame,
+    key: list[str],
+    amount: str,
+    start: str = "start_time",
+    end: str = "end_time",
+    replaced: DataFrame | None = None,
+) -> DataFrame:
+    """Merge days' versions into a history.
 
     A version with the same key and start day is replaced (so replaying a day
-    changes nothing); later versions of the affected keys re-close and
+    changes nothing).  ``replaced`` lists keys and start days whose versions go even
+    if ``day_rows`` has none for them; it must cover those of ``day_rows``.  Later versions of the affected keys re-close and
     re-accumulate.  Keys untouched by the day keep their rows as they are,
     so only the affected keys are shuffled through the window.
     """
     cols = history.columns
-    touched = day_rows.select(*key).distinct()
+    replaced = day_rows if replaced is None else replaced
+    touched = replaced.select(*key).distinct()
     affected = history.join(touched, key, "left_semi")
     untouched = history.join(touched, key, "left_anti")
     own = daily_amounts(affected, key, amount, start).drop(end)
-    kept = own.join(day_rows.select(*key, start), key + [start], "left_anti")
+    kept = own.join(replaced.select(*key, start), key + [start], "left_anti")
     new_daily = kept.unionByName(day_rows.drop(end) if end in day_rows.columns else day_rows)
     rebuilt = close_versions(new_daily, key, amount, start, end).select(*cols)
     return untouched.select(*cols).unionByName(rebuilt)

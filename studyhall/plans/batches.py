@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 from studyhall.plans import members as member_plan
 from studyhall.plans.pipelines import HISTORY_SCHEMA
 from studyhall.sources import specs
-from studyhall.sources.catalog import insert_batch, replace_snapshot, snapshot
+from studyhall.sources.catalog import insert_batch, replace_partitions, replace_snapshot, snapshot
 from studyhall.sources.loads import accepted, parse_lines, rejected, select_rows
+from studyhall.sources.tables import written
 
 REJECTS = "rejected_lines"
 # A name, phone or password with its value, also where the line breaks off.
@@ -35,9 +36,15 @@ def _store_rejects(parsed: DataFrame, spec: specs.LogSpec, database: str, batch:
 
 
 def load_lines(lines: DataFrame, spec: specs.LogSpec, database: str, batch: str) -> None:
-    """Load a batch of one log's raw lines into its typed table, and the rejected ones beside it."""
+    """Load a batch of one log's raw lines into its typed table, and the rejected ones beside it.
+
+    Logs that grow keep the rows of all batches; complete lists replace the days or sites present.
+    """
     parsed = parse_lines(lines, spec)
-    insert_batch(accepted(parsed, spec), f"{database}.{spec.name}", batch, spec.partition_by)
+    if spec.appends:
+        insert_batch(accepted(parsed, spec), f"{database}.{spec.name}", batch, spec.partition_by)
+    else:
+        replace_partitions(accepted(parsed, spec), f"{database}.{spec.name}", spec.partition_by)
     _store_rejects(parsed, spec, database, batch)
 
 
@@ -78,13 +85,21 @@ def _merge_profiles(lines: DataFrame, database: str, key: bytes) -> None:
 
 
 def _merge_payments(spark: SparkSession, database: str, batch: str) -> None:
-    """Sum the days that a batch touches again, from all batches, and merge them into the history."""
+    """Sum the days that a batch touches again, from all batches, and merge them into the history.
+
+    Days that the batch held when it was merged before count too, so payments that
+    it no longer holds leave the history.
+    """
     payments = spark.table(f"{database}.{specs.PAYMENTS.name}")
-    days = payments.where(F.col("batch") == batch).select("uid", "dn", "dt").distinct()
+    held = payments.where(F.col("batch") == batch).select("uid", "dn", "dt").distinct()
+    merged = f"{database}.merged_payment_days"
+    before = snapshot(spark, merged, T.StructType([*held.schema.fields, T.StructField("batch", T.StringType())]))
+    days = written(held.union(before.where(F.col("batch") == batch).select("uid", "dn", "dt")).distinct(), "payment-days")
     touched = payments.join(days, ["uid", "dn", "dt"], "left_semi")
     rows = member_plan.payment_days(touched, spark.table(f"{database}.{specs.VIP_LEVELS.name}"))
     name = f"{database}.payment_history"
-    replace_snapshot(member_plan.merge_payment_day(snapshot(spark, name, HISTORY_SCHEMA), rows), name)
+    replace_snapshot(member_plan.merge_payment_day(snapshot(spark, name, HISTORY_SCHEMA), rows, days), name)
+    insert_batch(held, merged, batch)
 
 
 def member_batch(member_lines: DataFrame, payment_lines: DataFrame, database: str, batch: str, key: bytes) -> None:

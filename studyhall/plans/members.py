@@ -255,9 +255,15 @@ def _history_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_payment_day(history: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Merge one day's :func:`daily_member_payments` rows into a history."""
-    return _history_columns(merge_day(history.select(*HISTORY_COLUMNS), day_rows.select(*HISTORY_COLUMNS), MEMBER, "paymoney"))
+def merge_payment_day(history: DataFrame, day_rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+    """Merge rows of :func:`daily_member_payments` or :func:`payment_days` into a history.
+
+    ``replaced`` lists members and days (``dt``) whose versions go even if no row replaces them.
+    """
+    gone = None if replaced is None else replaced.select(*MEMBER, yyyymmdd_to_iso("dt").alias("start_time"))
+    return _history_columns(
+        merge_day(history.select(*HISTORY_COLUMNS), day_rows.select(*HISTORY_COLUMNS), MEMBER, "paymoney", replaced=gone)
+    )
 
 
 def open_versions(history: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from studyhall.plans import reports as report_plan
 from studyhall.sources import specs
 from studyhall.plans.answer_stats import answers_deduplicated
 from studyhall.sources.loads import accepted, load_answers, parse_lines, raw_lines, raw_table, rejected
-from studyhall.sources.tables import read_stored, read_table, table_path, write_table
+from studyhall.sources.tables import read_stored, read_table, table_path, write_table, written
 
 REJECTS_TABLE = "rejected_lines"
 FIRST_BATCH = "first"
@@ -38,6 +38,7 @@ REJECTS_SCHEMA = T.StructType(
 )
 SUMMARY_SCHEMA = "table string, dt string, dn string, rows bigint"
 HISTORY_TABLE = "payment_history"
+MERGED_DAYS = "merged_payment_days"
 HISTORY_POINTER = "payment_history_current"
 HISTORY_SCHEMA = T.StructType(
     [
@@ -89,14 +90,19 @@ def write_history_snapshot(spark: SparkSession, warehouse: str, history: DataFra
     return path
 
 
-def current_history(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    """The current payment-history snapshot, or None before the first run."""
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(table_path(warehouse, HISTORY_POINTER)).first()
+        return spark.read.parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def current_history(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The current payment-history snapshot, or None before the first run."""
+    pointer = _read_if_present(spark, table_path(warehouse, HISTORY_POINTER))
+    row = None if pointer is None else pointer.first()
     return None if row is None else spark.read.schema(HISTORY_SCHEMA).parquet(row["path"])
 
 
@@ -104,17 +110,23 @@ def merge_payments(spark: SparkSession, warehouse: str, batch: str) -> DataFrame
     """Merge a loaded batch of payments into the current history and return the new snapshot.
 
     The days that the batch touches are summed again, for its members only, from
-    the payments of all batches; their later versions follow.  Batches in any
-    order, repeats included, give the same history as building it in one pass.
+    the payments of all batches; their later versions follow.  Days that the batch
+    held when it was merged before are summed too.  Batches in any order, repeats
+    and corrected ones included, give the same history as building it in one pass.
     """
     payments = read_log_table(spark, warehouse, specs.PAYMENTS)
     new = spark.read.schema(specs.PAYMENTS.schema).parquet(table_path(warehouse, f"{specs.PAYMENTS.name}/batch={batch}"))
-    touched = payments.join(new.select("uid", "dn", "dt").distinct(), ["uid", "dn", "dt"], "left_semi")
+    held = new.select("uid", "dn", "dt").distinct()
+    merged = table_path(warehouse, f"{MERGED_DAYS}/batch={batch}")
+    before = _read_if_present(spark, merged)
+    days = written(held if before is None else held.union(before.select("uid", "dn", "dt")).distinct(), "payment-days")
+    touched = payments.join(days, ["uid", "dn", "dt"], "left_semi")
     day_rows = member_plan.payment_days(touched, read_log_table(spark, warehouse, specs.VIP_LEVELS))
     history = current_history(spark, warehouse)
     if history is None:
         history = spark.createDataFrame([], HISTORY_SCHEMA)
-    path = write_history_snapshot(spark, warehouse, member_plan.merge_payment_day(history, day_rows), batch)
+    path = write_history_snapshot(spark, warehouse, member_plan.merge_payment_day(history, day_rows, days), batch)
+    held.write.mode("overwrite").parquet(merged)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 
 

@@ -98,6 +98,21 @@ def test_batches_in_any_order_equal_one_pass(spark, odd_dir, database):
     assert batches.member_summary(spark, database).count() == jobs.member_latest_profile(spark, odd_dir).count()
 
 
+def test_lists_are_replaced_and_corrected_batches_leave_nothing_behind(spark, database):
+    levels = _lines(spark, [{"vip_id": "1", "vip_level": "gold", "dn": "a"}, {"vip_id": "1", "vip_level": "old", "dn": "b"}])
+    batches.load_lines(levels, specs.VIP_LEVELS, database, "one")
+    batches.load_lines(_lines(spark, [{"vip_id": "1", "vip_level": "silver", "dn": "a"}]), specs.VIP_LEVELS, database, "two")
+    stored = spark.table(f"{database}.{specs.VIP_LEVELS.name}").select("vip_level", "dn")
+    assert _rows(stored) == ["Row(vip_level='old', dn='b')", "Row(vip_level='silver', dn='a')"]
+    pay = lambda uid, day, money: {"uid": uid, "vip_id": "1", "paymoney": money, "dt": day, "dn": "a"}
+    nobody = _lines(spark, ["{"])
+    batches.member_batch(nobody, _lines(spark, [pay("1", "20240101", "10"), pay("1", "20240102", "5"), pay("2", "20240101", "7")]), database, "p", KEY)
+    batches.member_batch(nobody, _lines(spark, [pay("1", "20240103", "1")]), database, "q", KEY)
+    batches.member_batch(nobody, _lines(spark, [pay("1", "20240102", "6")]), database, "p", KEY)
+    history = spark.table(f"{database}.payment_history").select("uid", F.col("paymoney").cast("int"), "start_time", "end_time")
+    assert sorted(map(tuple, history.collect())) == [(1, 6, "2024-01-02", "2024-01-03"), (1, 7, "2024-01-03", "9999-12-31")]
+
+
 def test_rejected_lines_hide_personal_values(spark):
     # Made-up values in broken lines.
     lines = _lines(spark, ['{"uid":"1","phone":"13800000001","fullname":"A \\"B\\" C","qq":"5"', '{"phone": 13800000001,"password":"secr'])
