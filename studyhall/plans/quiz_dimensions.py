@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from studyhall.operators.joins import site_join
 from studyhall.sources import specs
-from studyhall.sources.loads import load_day
+from studyhall.sources.loads import load_day, load_log
 
 SNAPSHOT_SCOPE = ("dt", "dn")
 
@@ -141,7 +141,7 @@ def question_dimension(questions: DataFrame, question_types: DataFrame) -> DataF
 
 @dataclass
 class QuizDimensions:
-    """The five dimensions of one day."""
+    """The five dimensions of one day, or of several, told apart by ``dt``."""
 
     chapter: DataFrame
     course: DataFrame
@@ -150,8 +150,8 @@ class QuizDimensions:
     question: DataFrame
 
 
-def _day_rows(spark: SparkSession, data_dir: str, day: str, *log_specs: specs.LogSpec) -> list[DataFrame]:
-    return [load_day(spark, data_dir, s, day) for s in log_specs]
+def _day_rows(spark: SparkSession, data_dir: str, day: str | None, *log_specs: specs.LogSpec) -> list[DataFrame]:
+    return [load_log(spark, data_dir, s) if day is None else load_day(spark, data_dir, s, day) for s in log_specs]
 
 
 def build_chapter(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
@@ -174,7 +174,8 @@ def build_question(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     return question_dimension(*_day_rows(spark, data_dir, day, specs.QUESTIONS, specs.QUESTION_TYPES))
 
 
-def build_dimensions(spark: SparkSession, data_dir: str, day: str) -> QuizDimensions:
+def build_dimensions(spark: SparkSession, data_dir: str, day: str | None) -> QuizDimensions:
+    """The dimensions of ``day``, or those of all days in the same tables if it is None."""
     return QuizDimensions(
         chapter=build_chapter(spark, data_dir, day),
         course=build_course(spark, data_dir, day),
