@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studyhall.plans import answer_detail as detail_plan
 from studyhall.plans import answer_stats as stats
 from studyhall.plans import accounts as account_plan
-from studyhall.plans import learning
+from studyhall.plans import calibration, erasure, forecast, learning
 from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
 from studyhall.plans import quiz_dimensions as dims_plan
@@ -428,3 +428,22 @@ def streaming_paper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     q = streams.start_paper_stats(streams.answer_stream(spark, answer_log_files(data_dir)), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return streams.read_paper_stats(spark, out)
+
+
+def question_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty of every question once the ability of those who answered it is taken into account."""
+    return calibration.calibrate(calibration.judged_answers(spark, data_dir))
+
+
+def member_erasure(spark: SparkSession, data_dir: str, uids: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Store the typed member, registration, payment and answer logs, and erase members from them."""
+    warehouse = run_folder(spark, "erasure")
+    pipelines.load_logs(spark, data_dir, warehouse, (specs.MEMBERS, specs.REGISTRATIONS, specs.PAYMENTS))
+    write_table(load_answers(spark, data_dir), warehouse, "answers", ("dt", "dn"), mode="replace")
+    return erasure.erase_members(spark, warehouse, uids)
+
+
+def payment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of every known member to pay on the last logged day, learned from the days before."""
+    logs = [load_log(spark, data_dir, s) for s in (specs.MEMBERS, specs.PAYMENTS, specs.REGISTRATIONS)]
+    return forecast.payment_forecast(*logs, load_answers(spark, data_dir))
