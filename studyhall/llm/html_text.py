@@ -3,11 +3,17 @@
 The first pass decides blocks by their place on the page, link density, length
 and density of stop words.  The second gives each undecided block, such as a
 short one, the label of the nearest decided neighbour in its part of the page.
+Lines of links are decided by their place only outside the article, and a long block
+doesn't follow them, as it may be prose in a language without known stop words.
+
+Both passes and the search for tags take time in proportion to the page, also if it is
+broken: an unfinished tag reaches to the last ``>`` of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -40,7 +46,7 @@ BESIDE = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b(?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
     re.I | re.S,
 )
 WORD = re.compile(r"[^\W\d_]+")
@@ -59,24 +65,38 @@ class Block:
         self.part, self.kind = part, kind
         self.text = ""
 
+    @property
+    def is_links(self) -> bool:
+        return self.linked > LINK_DENSITY * len(self.text)
+
     def label(self) -> bool | None:
         """Main text or not; None if undecided."""
         if self.kind == "aside":
             return False
-        if self.linked > LINK_DENSITY * len(self.text):
-            return False
+        if self.is_links:
+            return None if self.kind == "main" else False
         words = WORD.findall(self.text.lower())
         if len(self.text) >= SHORT and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
             return True
         return None
 
 
+class OpenPart:
+    """An element that began a part of the page, and what to go back to at its end."""
+
+    def __init__(self, name: str, part: int, kind: str, block: Block | None = None) -> None:
+        self.name, self.part, self.kind = name, part, kind
+        self.block = block  # of an element within a line: the block that goes on after it
+        self.inner = 0  # block elements opened in it and not closed yet
+
+
 def blocks(html: str) -> list[Block]:
     """Blocks of a page that have text, in order."""
-    found: list[Block] = []
-    open_parts: list[tuple[str, int, str]] = []  # element, its number of the part, its kind
+    open_parts: list[OpenPart] = []
+    names: Counter[str] = Counter()  # of the open parts
     part, parts, kind, links = 0, 0, "page", 0
     block, end = Block(0, "page"), 0
+    found = [block]
 
     def add(raw: str) -> None:
         if raw:
@@ -85,69 +105,92 @@ def blocks(html: str) -> list[Block]:
             if links:
                 block.linked += len(text.strip())
 
-    for mark in MARKUP.finditer(html):
+    def close(depth: int) -> Block | None:
+        """End the open part at ``depth`` and those in it."""
+        nonlocal part, kind
+        gone = open_parts[depth]
+        part, kind = gone.part, gone.kind
+        names.subtract(p.name for p in open_parts[depth:])
+        del open_parts[depth:]
+        return gone.block
+
+    for mark in MARKUP.finditer(html, 0, html.rfind(">") + 1):
         add(html[end : mark.start()])
         end = mark.end()
         if not mark[3]:
             continue
         closing, name = mark[2], mark[3].lower()
+        inline = name in INLINE
         if name == "a":
-            links = max(0, links - 1) if closing else 1
+            links = 0 if closing else 1
         if name == "br":
             block.pieces.append(" ")
-        if name in INLINE and (closing or kind == "aside" or not mark[4] or name == "a"):
+        if inline and (name in VOID or not names[name] and (closing or kind == "aside" or not mark[4])):
             continue
         named = "" if closing else " ".join(filter(None, (v for m in NAMES.findall(mark[4]) for v in m)))
         beside = name in ASIDE or (name == "header" and kind != "main") or (named and BESIDE.search(named) and name not in ("html", "body"))
-        if name in INLINE and not beside:
+        if inline and not closing and not beside and not names[name]:
             continue
-        found.append(block)
+        resumed = None
         if closing:
-            for depth in range(len(open_parts) - 1, -1, -1):
-                if open_parts[depth][0] == name:
-                    _, part, kind = open_parts[depth]
-                    del open_parts[depth:]
-                    break
-        elif name not in VOID and (beside or name in MAIN or any(o[0] == name for o in open_parts)):
-            open_parts.append((name, part, kind))
+            if names[name]:
+                resumed = close(next(i for i in range(len(open_parts) - 1, -1, -1) if open_parts[i].name == name))
+            elif open_parts and open_parts[-1].block and not open_parts[-1].inner:
+                close(len(open_parts) - 1)  # the line ends, and with it what stands in it
+            elif open_parts:
+                open_parts[-1].inner -= 1
+        elif name not in VOID and (beside or name in MAIN or names[name]):
+            open_parts.append(OpenPart(name, part, kind, block if inline else None))
+            names[name] += 1
             if beside or name in MAIN:
                 parts += 1
                 part, kind = parts, "aside" if beside or kind == "aside" else "main"
+            elif inline:
+                continue
+        elif open_parts and name not in VOID:
+            open_parts[-1].inner += 1
+        if resumed:
+            block = resumed
+            continue
         block = Block(part, kind)
-        links = 0
+        found.append(block)
+        if not inline:
+            links = 0
     add(html[end:])
-    found.append(block)
     for b in found:
         b.text = " ".join("".join(b.pieces).split())
     return [b for b in found if b.text]
 
 
+def _nearest(all_blocks: list[Block], labels: list[bool | None], order: range, links: bool) -> list[int | None]:
+    """For each block the decided one of its part that comes before it in ``order``; lines of links count only with ``links``."""
+    last: dict[int, int] = {}
+    found: list[int | None] = [None] * len(labels)
+    for i in order:
+        part = all_blocks[i].part
+        found[i] = last.get(part)
+        if labels[i] is not None and (links or labels[i] or not all_blocks[i].is_links):
+            last[part] = i
+    return found
+
+
 def main_text(html: str) -> str:
     """Main text of a page: its blocks in order, one line each."""
     all_blocks = blocks(html)
     labels = [b.label() for b in all_blocks]
+    onward = range(len(labels))
+    near = {links: [_nearest(all_blocks, labels, order, links) for order in (onward, onward[::-1])] for links in (True, False)}
+    anything = any(labels)
     out = []
     for i, (b, label) in enumerate(zip(all_blocks, labels)):
         if label is None:
-            near = [(abs(j - i), j, labels[j]) for j in _decided(all_blocks, labels, i)]
-            label = min(near)[2] if near else b.kind == "main" or not any(labels)
+            decided = [side[i] for side in near[len(b.text) < SHORT] if side[i] is not None]
+            label = labels[min(decided, key=lambda j: (abs(j - i), j))] if decided else b.kind == "main" or not anything
         if label:
             out.append(b.text)
     return "\n".join(out)
 
 
-def _decided(all_blocks: list[Block], labels: list[bool | None], at: int) -> list[int]:
-    """Indexes of the nearest decided blocks before and after, within the same part of the page."""
-    found = []
-    for step in (-1, 1):
-        i = at + step
-        while 0 <= i < len(labels) and (labels[i] is None or all_blocks[i].part != all_blocks[at].part):
-            i += step
-        if 0 <= i < len(labels):
-            found.append(i)
-    return found
-
-
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """``pages`` with a column ``text`` that holds each page's main text.
 
