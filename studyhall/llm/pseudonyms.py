@@ -9,7 +9,9 @@ to one, so equal values stay linked across documents and different ones apart.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from datetime import date
+from functools import cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -21,7 +23,7 @@ from studyhall.llm.shared import with_code
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"(?<![\w.+-])([A-Za-z0-9][\w.+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})", re.ASCII)
+EMAIL = re.compile(r"(?<![\w.+-])(\w[\w.+-]*)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
 # Where a number can start.
 PLACE = re.compile(r"(?<!\w)(?=[+(]?\d|[A-Z]{2}\d)", re.ASCII)
 # Formats in the order in which they are tried at a place.
@@ -69,6 +71,28 @@ class Permutation:
                 return value
 
 
+@cache
+def _alphabet(character: str) -> str:
+    """Characters that can stand for one of a name: digits, a-z, or lower-case letters near it; others only for themselves."""
+    for known in ("0123456789", "abcdefghijklmnopqrstuvwxyz"):
+        if character in known:
+            return known
+    first = ord(character) & ~63
+    near = "".join(c for c in map(chr, range(first, first + 64)) if c > "\x7f" and c.isalpha() and c == c.lower())
+    return near if character in near else character
+
+
+@cache
+def _days(month_first: bool, day_width: int, month_width: int) -> list[int]:
+    """Days that can be written with fields of these widths, as ordinals.
+
+    Where the month comes first, only days that can't be read with the day first.
+    """
+    days = map(date.fromordinal, range(FIRST_DAY, LAST_DAY + 1))
+    fits = lambda d: (day_width == 2 or d.day < 10) and (month_width == 2 or d.month < 10) and (not month_first or d.day > 12)
+    return [d.toordinal() for d in days if fits(d)]
+
+
 def luhn_digit(payload: str) -> str:
     """Check digit that completes a card number."""
     doubled = [int(c) * 2 if i % 2 == 0 else int(c) for i, c in enumerate(reversed(payload))]
@@ -133,18 +157,23 @@ class Pseudonymizer:
     def email(self, name: str, host: str) -> str:
         """The name's letters and digits change, its signs and the mail host stay."""
         name, host = name.lower(), host.lower()
-        sizes = [10 if c.isdigit() else 26 if c.isalpha() else 1 for c in name]
+        alphabets = [_alphabet(c) for c in name]
         value, size = 0, 1
-        for c, n in zip(name, sizes):
-            value, size = value * n + (int(c) if n == 10 else ord(c) - 97 if n == 26 else 0), size * n
+        for c, alphabet in zip(name, alphabets):
+            value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
         value, out = self.permute(value, size, f"email {host}"), []
-        for c, n in zip(reversed(name), reversed(sizes)):
-            value, digit = divmod(value, n)
-            out.append(c if n == 1 else str(digit) if n == 10 else chr(97 + digit))
+        for alphabet in reversed(alphabets):
+            value, place = divmod(value, len(alphabet))
+            out.append(alphabet[place])
         return f"{''.join(reversed(out))}@{host}"
 
     def date(self, text: str) -> str | None:
-        """Valid days from 1900 to 2099, year first or last; the day comes first where both readings are valid."""
+        """Valid days from 1900 to 2099, year first or last; the day comes first where both readings are valid.
+
+        Fields keep their widths.  Days are permuted among those written in the same
+        way, so different ones stay apart; with two digits for day and month, a day has
+        the same pseudonym in all ways that name the day before the month or the year first.
+        """
         sign = re.search(r"\D", text)[0]
         parts = text.split(sign)
         orders = [(0, 1, 2)] if sign == "-" else [(2, 1, 0), (2, 0, 1)]
@@ -154,7 +183,8 @@ class Pseudonymizer:
             except ValueError:
                 continue
             if FIRST_DAY <= day <= LAST_DAY:
-                new = date.fromordinal(FIRST_DAY + self.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
+                days = _days(order == (2, 0, 1), len(parts[order[2]]), len(parts[order[1]]))
+                new = date.fromordinal(days[self.permute(bisect_left(days, day), len(days), "date")])
                 for i, value in zip(order, (new.year, new.month, new.day)):
                     parts[i] = str(value).zfill(len(parts[i]))
                 return sign.join(parts)

@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has 64 bits; a bit is set if it is set in over half of the hashes
-of the document's word shingles.  To find fingerprints that differ in at most
-two bits without comparing all pairs, each fingerprint enters one table under
-every value of the small Hamming balls (one flipped bit) of its segments, the
-other segments unchanged.  Two fingerprints within two bits meet under the value
-halfway between them; their complete distance is then verified.  The keys cover
-the whole fingerprint, so thousands of near copies that agree in one segment do
-not pile up under one key.
+of the document's word shingles.  Fingerprints that differ in at most two bits are
+found without comparing all pairs.  Each fingerprint is cut into segments and stands in
+one table per segment, under the values of the other segments.  If two fingerprints
+differ in one segment only, they stand under the same key of that segment's table.  If
+they differ in one bit each of two segments, the table of the first has the one under a
+value in the small Hamming ball around the other's second segment.  Every match's
+complete distance is verified.  A key holds three of four segments, so fingerprints
+that merely agree in one segment, as thousands of near copies do, never meet.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyhall.llm.shared import with_code
@@ -71,39 +72,51 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", words
     return narrow.mapInArrow(batches, f"`{key}` {kind}, fingerprint long")
 
 
-def _neighbours(value: Column, max_bits: int) -> Column:
-    """Table keys of a fingerprint: values within its segments' Hamming balls.
+def _signed(bits: int) -> int:
+    """64 bits as Spark's signed integer."""
+    return bits - (1 << BITS) if bits >> BITS - 1 else bits
 
-    Up to two bits: the value itself and each value with one bit flipped.  Up to
-    one bit: each value with one bit set, told apart by the bit.
-    """
-    flips = [
-        1 << bit if bit < BITS - 1 else -(1 << bit)
-        for segment in range(0, BITS, SEGMENT_BITS)
-        for bit in range(segment, segment + SEGMENT_BITS)
-    ]
-    if max_bits == 1:
-        return F.array(*[F.struct(value.bitwiseOR(F.lit(f)).alias("near"), F.lit(i).alias("bit")) for i, f in enumerate(flips)])
-    near = F.transform(F.array(*[F.lit(f).cast("long") for f in [0, *flips]]), lambda f: value.bitwiseXOR(f))
-    return F.transform(near, lambda v: F.struct(v.alias("near"), F.lit(0).alias("bit")))
 
+def _segments() -> list[int]:
+    """The bits of each segment."""
+    return [((1 << SEGMENT_BITS) - 1) << at for at in range(0, BITS, SEGMENT_BITS)]
 
-def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links (``a``, ``b``) that connect all distinct fingerprints within ``max_bits`` of each other.
 
-    Every link is verified.  Fingerprints under one key lie within ``max_bits``
-    of each other, so each is linked to the next one only: the same groups
-    result as from all pairs.
+def _lookups(max_bits: int) -> list[tuple[int, int, int]]:
+    """Table, bits of the key, and flipped bit (0: none) of every lookup for a fingerprint.
+
+    Of two fingerprints that differ in a bit of the key, only the one without it looks
+    the other up; of two segments with a difference, the first one's table is asked.
     """
+    segments = _segments()
+    full = (1 << BITS) - 1
+    found = [(i, full ^ own, 0) for i, own in enumerate(segments)]
+    if max_bits == 2:
+        found += [(i, full ^ own, 1 << bit) for i, own in enumerate(segments) for bit in range((i + 1) * SEGMENT_BITS, BITS)]
+    return found
+
+
+def near_pairs(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+    """All pairs (``a``, ``b``) of different fingerprints within ``max_bits`` of each other; some come twice."""
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    keyed = distinct.select("fingerprint", F.explode(_neighbours(F.col("fingerprint"), max_bits)).alias("key"))
-    under = Window.partitionBy("near", "bit").orderBy("fingerprint")
-    nexts = keyed.select("fingerprint", "key.*").select(
-        F.lag("fingerprint").over(under).alias("a"), F.col("fingerprint").alias("b")
-    )
-    return nexts.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    lookups = _lookups(max_bits)
+    row = lambda i, key, flip: F.struct(F.lit(i).alias("table"), F.lit(_signed(key)).alias("bits"), F.lit(_signed(flip)).alias("flip"))
+    a, b = F.col("a"), F.col("b")
+    held = F.array(*[row(*lookup) for lookup in lookups if not lookup[2]])
+    stored = distinct.select(
+        F.col("fingerprint").alias("b"),
+        F.explode(F.transform(held, lambda t: F.struct(t["table"], F.col("fingerprint").bitwiseAND(t["bits"]).alias("key")))).alias("at"),
+    ).select("b", "at.*")
+    missing = F.filter(F.array(*[row(*lookup) for lookup in lookups]), lambda t: F.col("fingerprint").bitwiseAND(t["flip"]) == 0)
+    key = lambda t: F.col("fingerprint").bitwiseAND(t["bits"]).bitwiseOR(t["flip"]).alias("key")
+    asked = distinct.select(
+        F.col("fingerprint").alias("a"),
+        F.explode(F.transform(missing, lambda t: F.struct(t["table"], key(t), (t["flip"] == 0).alias("same")))).alias("at"),
+    ).select("a", "at.*")
+    close = (F.bit_count(a.bitwiseXOR(b)) <= max_bits) & (~F.col("same") | (a < b))
+    return asked.join(stored, ["table", "key"]).where(close).select("a", "b")
 
 
 def near_duplicates(

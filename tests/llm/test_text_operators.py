@@ -94,6 +94,18 @@ def test_links_join_all_fingerprints_within_the_distance(spark, bits):
     assert together(joined) == together(expected)
 
 
+def test_every_pair_among_thousands_of_near_copies(spark):
+    draw = random.Random(9)
+    base = draw.getrandbits(64)
+    values = sorted({base ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for _ in range(2500)})
+    signed = np.array(values, np.uint64).view(np.int64)
+    found = {frozenset(p) for p in simhash.near_pairs(spark.createDataFrame([(int(v),) for v in signed], "fingerprint long")).collect()}
+    expected = 0
+    for i, v in enumerate(np.array(values, np.uint64)):
+        expected += int((np.bitwise_count(np.array(values[i + 1 :], np.uint64) ^ v) <= 2).sum())
+    assert len(found) == expected and all(((a ^ b) & (2**64 - 1)).bit_count() <= 2 for a, b in found)
+
+
 # ------------------------------------------------------------------ tokens
 
 
@@ -148,6 +160,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert out[3:] == texts[3:]
 
 
+def test_different_dates_and_names_stay_apart():
+    # Made-up days and mail addresses.
+    change = pseudonyms.Pseudonymizer(b"made-up secret")
+    texts = {f"{d}/{m}/{y}" for y in range(1985, 2000) for m in range(1, 32) for d in range(1, 32) if min(m, d) <= 12}
+    texts |= {f"{d:02}/{m:02}/{y}" for y in range(1985, 2000) for m in range(1, 32) for d in range(1, 32) if min(m, d) <= 12}
+    new = {t: change.date(t) for t in texts}
+    new = {t: n for t, n in new.items() if n}
+    assert len(new) > 15_000 and len(set(new.values())) == len(new)
+    assert all(list(map(len, t.split("/"))) == list(map(len, n.split("/"))) for t, n in new.items())
+    assert change.date("1990-02-01").split("-") == change.date("01/02/1990").split("/")[::-1]
+    names = [change.text(f"{a}{b}b.M{a}ller@example.com") for a in "üéöñ" for b in "oab"]
+    assert len(set(names)) == 12 and all(n.endswith("@example.com") for n in names)
+    assert not any("M" in n or n.endswith("ller@example.com") for n in names)
+
+
 def test_numbers_next_to_other_numbers_get_pseudonyms():
     # Made-up personal data; the cards and accounts are well-known examples.
     change = pseudonyms.Pseudonymizer(b"made-up secret").text
