@@ -70,7 +70,9 @@ def parse_object(trimmed: Column, keys: list[str]) -> Column:
     first, as the JSON reader would render it anew.  A missing key or JSON
     ``null`` is NULL.
     """
-    quoted = F.regexp_replace(trimmed, BARE_NUMBER, '$1"$2"')
+    # Most lines have text values only; finding that out is much cheaper than the full pattern.
+    bare = trimmed.rlike(r'"\s*+:\s*+-?[0-9]')
+    quoted = F.when(bare, F.regexp_replace(trimmed, BARE_NUMBER, '$1"$2"')).otherwise(trimmed)
     return F.from_json(quoted, object_schema(keys), STRICT_JSON_OPTIONS)
 
 

@@ -15,18 +15,17 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from studyhall.plans.quiz_dimensions import QuizDimensions, build_dimensions
-from studyhall.sources.loads import raw_table
 
 _CACHE: dict[tuple[str, str, str], tuple[frozenset, QuizDimensions]] = {}
 
 
 def _files(spark: SparkSession, data_dir: str) -> frozenset:
     """Names and times of the files that hold the dimension logs."""
-    found = raw_table(spark, data_dir, "dim_lines").select(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
-    return frozenset(tuple(row) for row in found.distinct().collect())
+    # Lists the files without opening them.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/dim_lines.parquet")
+    return frozenset(tuple(row) for row in found.select("path", "modificationTime", "length").collect())
 
 
 def _parts(dims: QuizDimensions) -> tuple:
