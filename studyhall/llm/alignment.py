@@ -14,6 +14,7 @@ every pair that it holds, so frequent pairs don't pile up.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyhall.llm.bpe import _byte_letters
+from studyhall.llm.bpe import SPLIT, _byte_letters
 from studyhall.llm.shared import with_code
 from studyhall.sources.tables import written
 
@@ -36,6 +37,8 @@ from studyhall.sources.tables import written
 CHUNK_BYTES = 1 << 20
 # Bytes of pairs that a block of documents holds, about.
 BLOCK_BYTES = 1 << 21
+# White space so long that the fast encoder's pattern runs out of stack.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
 class Csr(NamedTuple):
@@ -119,11 +122,14 @@ class TokenizerPair:
     """A byte-level BPE tokenizer (JSON) and a piece model, with the bytes of their tokens.
 
     Strings of special tokens are plain text.  Both see the text after a space; the
-    piece model adds that itself.
+    piece model adds that itself.  The vocabulary file's merges are applied by
+    ``tiktoken``, which gives the same tokens as ``tokenizers`` several times faster if
+    tokens are numbered in the order of merges; ``tokenizers`` does the rest.
     """
 
     def __init__(self, definition: str, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -136,6 +142,11 @@ class TokenizerPair:
         self.a_bytes = [b""] * self.byte_level.get_vocab_size()
         for token, i in self.byte_level.get_vocab().items():
             self.a_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        model_part = json.loads(definition)["model"]
+        vocabulary, merges = model_part["vocab"], (m if isinstance(m, list) else m.split(" ") for m in model_part["merges"])
+        ranks = {self.a_bytes[i]: i for i in vocabulary.values()}
+        in_order = all(vocabulary[a + b] == 256 + i for i, (a, b) in enumerate(merges))
+        self.fast = Encoding("vocabulary", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens={}) if in_order else None
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [
             bytes([int(name[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", name) else name.replace("▁", " ").encode() for name in names
@@ -146,12 +157,15 @@ class TokenizerPair:
         self.b_texts = [f"{i}{mark}".encode() for mark in ",;" for i in range(len(self.b_bytes))]
         self.pair_type = np.dtype("<u4" if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else "<u8")
 
+    def _byte_tokens(self, text: str) -> list[int]:
+        if self.fast and not LONG_SPACE.search(text):
+            return self.fast.encode_ordinary(text)
+        return self.byte_level.encode(text, add_special_tokens=False).ids
+
     def tokens(self, texts: list[str | None]) -> list[tuple[list[int], list[int]]]:
         """Ids of both for each text; none if the text is missing or empty or a tokenizer changes it."""
         full = [t for t in texts if t]
-        a = self.byte_level.encode_batch_fast([f" {t}" for t in full], add_special_tokens=False)
-        b = self.pieces.encode(full, num_threads=1)
-        found = iter(zip(full, (e.ids for e in a), b))
+        found = iter(zip(full, [self._byte_tokens(f" {t}") for t in full], self.pieces.encode(full, num_threads=1)))
         out = []
         for text in texts:
             ids = ([], [])

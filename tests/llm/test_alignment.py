@@ -65,6 +65,16 @@ def test_alignments_equal_brute_force(spark, files):
     assert alignment.alignments(rows.limit(0), *files).count() == 0
 
 
+def test_fast_tokens_equal_the_tokenizers_library(files):
+    pair = alignment._tokenizers(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
+    draw = random.Random(8)
+    texts = [f" {t}" for t in TEXTS if t] + [" " * 1_200_000 + "a", "\n" * 5000]
+    texts += ["".join(draw.choices("abet's 12.\n\t\x0b\x1c\x85\u2028\u3000\xa0漢é̈🙂", k=200)) for _ in range(500)]
+    assert pair.fast
+    for text in texts:
+        assert pair._byte_tokens(text) == pair.byte_level.encode(text, add_special_tokens=False).ids
+
+
 def test_links_of_both_kinds(spark, files):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS[:12])], "doc_id long, text string")
     pair = alignment._tokenizers(open(files[0], encoding="utf-8").read(), open(files[1], "rb").read())
