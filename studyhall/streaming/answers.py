@@ -7,24 +7,37 @@
 * :func:`start_paper_stats` keeps running counts and score sums per paper view
   and day in the state store.  Each micro-batch is partially aggregated before
   its shuffle, so a hot paper view adds one partial row per task, not all its
-  rows to one task.  Every trigger rewrites the complete result table, which
-  makes a replayed batch after a restart harmless.
+  rows to one task.  Every trigger rewrites only the days whose totals it
+  changed; as totals replace older ones, a repeated trigger is harmless.
 
 The source watches a folder for answer-log Parquet files (``file_glob``).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from studyhall.functions.scalars import score1
 from studyhall.sources.loads import type_answers
 from studyhall.sources.specs import ANSWER_COLUMNS, ANSWER_SCHEMA, RAW_ANSWER_SCHEMA
-from studyhall.sources.tables import table_path
-
-STATS_COLUMNS = ["paperviewid", "answers", "scored", "scoresum", "rightcount", "dt", "dn"]
+from studyhall.sources.tables import read_table, table_path, write_table, written
+
+STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("paperviewid", T.LongType()),
+        T.StructField("answers", T.LongType()),
+        T.StructField("scored", T.LongType()),
+        T.StructField("scoresum", T.DecimalType(20, 1)),
+        T.StructField("rightcount", T.LongType()),
+        T.StructField("dt", T.StringType()),
+        T.StructField("dn", T.StringType()),
+    ]
+)
+STATS_COLUMNS = STATS_SCHEMA.names
 
 
 def answer_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -60,15 +73,29 @@ def paper_stats(stream: DataFrame) -> DataFrame:
 
 
 def start_paper_stats(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``<out_root>/paper_stats`` equal to the running result."""
-    target = table_path(out_root, "paper_stats")
+    """Keep ``<out_root>/paper_stats`` equal to the running result.
+
+    Each trigger brings the new totals of the papers it changed; only the days that
+    they belong to are written anew.  Totals replace older ones, so a trigger that is
+    repeated after a failure changes nothing.
+    """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.select(*STATS_COLUMNS).write.mode("overwrite").parquet(target)
+        rows = changed = written(batch.select(*STATS_COLUMNS), "paper-stats")
+        try:
+            stored = read_paper_stats(batch.sparkSession, out_root)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            same_days = stored.join(changed.select("dt").distinct(), "dt", "left_semi")
+            others = same_days.join(changed, ["paperviewid", "dt", "dn"], "left_anti").select(*STATS_COLUMNS)
+            rows = written(others.union(changed), "paper-stats")  # read before they are replaced
+        write_table(rows, out_root, "paper_stats", ("dt",), mode="replace")
 
     writer = (
         paper_stats(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
@@ -81,4 +108,4 @@ def read_answer_load(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_paper_stats(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(table_path(out_root, "paper_stats")).select(*STATS_COLUMNS)
+    return read_table(spark, out_root, "paper_stats", STATS_SCHEMA)

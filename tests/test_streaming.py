@@ -45,3 +45,17 @@ def test_paper_stats_state_survives_restart(spark, small_dir, scratch):
         t = twice[key]
         assert (t.answers, t.scored, t.rightcount) == (2 * r.answers, 2 * r.scored, 2 * r.rightcount)
         assert t.scoresum == (2 * r.scoresum if r.scoresum is not None else None)
+
+
+def test_only_changed_days_are_written_again(spark, small_dir, scratch):
+    raw = loads.raw_table(spark, small_dir, "answer_log")
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    files = lambda: {r[0] for r in spark.read.parquet(f"{out}/paper_stats").select("_metadata.file_path").distinct().collect()}
+    raw.where("dt <= '20240312'").coalesce(1).write.parquet(landing)
+    S.start_paper_stats(S.answer_stream(spark, landing), out, ckpt).awaitTermination()
+    before = files()
+    raw.where("dt > '20240312'").union(raw.where("dt = '20240312'").limit(5)).coalesce(1).write.mode("append").parquet(landing)
+    S.start_paper_stats(S.answer_stream(spark, landing), out, ckpt).awaitTermination()
+    assert {f for f in before if "20240311" in f} == {f for f in files() if "20240311" in f} != set()
+    assert not {f for f in before if "20240312" in f} & files()
+    assert _multiset(S.read_paper_stats(spark, out)) == _multiset(S.paper_stats(spark.read.parquet(landing)).select(*S.STATS_COLUMNS))
