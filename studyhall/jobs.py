@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studyhall.plans import answer_detail as detail_plan
 from studyhall.plans import answer_stats as stats
 from studyhall.plans import accounts as account_plan
-from studyhall.plans import calibration, erasure, forecast, learning
+from studyhall.plans import answer_patterns, calibration, erasure, forecast, learning
 from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
 from studyhall.plans import quiz_dimensions as dims_plan
@@ -359,6 +359,26 @@ def course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.course_progress(raw_table(spark, data_dir, "answer_log"), load_log(spark, data_dir, specs.CHAPTERS))
 
 
+def copied_answers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Pairs of members who gave the same wrong answers to at least n questions."""
+    return answer_patterns.copied_answers(raw_table(spark, data_dir, "answer_log"), n)
+
+
+def option_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who chooses which answer to each question."""
+    return answer_patterns.option_analysis(raw_table(spark, data_dir, "answer_log"))
+
+
+def course_recommendations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k courses that members with similar courses study."""
+    return answer_patterns.course_recommendations(raw_table(spark, data_dir, "answer_log"), load_log(spark, data_dir, specs.SITE_COURSES), k)
+
+
+def tutoring_lists(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Members who failed a paper, weakest first, in lists of n."""
+    return stats.tutoring_lists(user_paper_scores(spark, data_dir), n)
+
+
 def orphan_answers(spark: SparkSession, data_dir: str, day: str = QUIZ_DAY) -> DataFrame:
     answers = distinct_answers(spark, data_dir).where(F.col("dt") == F.lit(day))
     ids = {

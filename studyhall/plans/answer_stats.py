@@ -154,6 +154,37 @@ def user_paper_scores(answers: DataFrame) -> DataFrame:
     )
 
 
+# Members whose ids fall into one block of this length are ordered in one task.
+ID_BLOCK = 1 << 20
+
+
+def tutoring_lists(scores: DataFrame, n: int = 50) -> DataFrame:
+    """Members who failed a paper on a day, weakest first, in lists of ``n``.
+
+    ``scores`` are rows of :func:`user_paper_scores`.  A member's place is the number of
+    members with lower scores or in earlier blocks of ids, plus the place within the
+    block, so no task orders all members of a popular paper.
+    """
+    paper = ["paperviewid", *DAY_SITE]
+    failed = scores.where(F.col("totalscore") < PASS_TOTAL).select(*paper, "userid", "totalscore")
+    failed = failed.withColumn("block", F.floor(F.col("userid") / ID_BLOCK))
+    block = [*paper, "totalscore", "block"]
+    before = Window.partitionBy(*paper).orderBy("totalscore", "block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = failed.groupBy(*block).agg(F.count(F.lit(1)).alias("size"))
+    starts = sizes.select(*block, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("userid")) - 1
+    placed = failed.withColumn("at", in_block).join(starts, block).withColumn("at", F.col("start") + F.col("at"))
+    lists = placed.groupBy(*paper, (F.floor(F.col("at") / n) + 1).alias("list_no")).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.min("totalscore").alias("lowscore"),
+        F.max("totalscore").alias("highscore"),
+        F.array_sort(F.collect_list(F.struct("at", "userid"))).alias("placed"),
+    )
+    return lists.select(
+        "paperviewid", "list_no", "members", "lowscore", "highscore", F.array_join("placed.userid", ",").alias("userids"), *DAY_SITE
+    )
+
+
 def late_answers(answer_log: DataFrame) -> DataFrame:
     """Answers logged one or more days after they were given, per day, site and delay.
 
