@@ -46,21 +46,32 @@ def object_schema(keys: list[str]) -> T.StructType:
     return T.StructType(fields)
 
 
-def _bare_number_pattern(depth: int = 3) -> str:
-    """Pattern of a bare number that an object's own key holds, with all that stands before it.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-    Strings, and objects and lists in up to ``depth`` levels, are passed over as they are.
-    Only what JSON allows as a number matches, so malformed ones still fail to parse.
+
+def _own_value_pattern(start: str, value: str, depth: int = 3) -> str:
+    """Pattern of a value that an object's own key holds, with all that stands before it.
+
+    ``start`` tells such values from others.  Strings, and objects and lists in up to
+    ``depth`` levels, are passed over as they are.
     """
-    string = r'"(?:[^"\\]++|\\.)*+"'
     nested = "(?!)"
     for _ in range(depth):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
-    before = rf'(?:^\{{|[^"\[{{]++|{nested}|{string}(?!\s*+:\s*+-?[0-9]))*+{string}\s*+:\s*+'
-    return rf"\G({before})(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}}])"
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{STRING}|{nested})*+[\]}}]'
+    before = rf'(?:^\{{|[^"\[{{]++|{nested}|{STRING}(?!\s*+:\s*+{start}))*+{STRING}\s*+:\s*+'
+    return rf"\G({before}){value}"
 
 
-BARE_NUMBER = _bare_number_pattern()
+# Only what JSON allows as a number matches, so malformed ones still fail to parse.
+BARE_NUMBER = _own_value_pattern("-?[0-9]", r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}])")
+TEXT = _own_value_pattern('"', rf'"({STRING[1:]})')
+
+
+def quote_numbers(trimmed: Column) -> Column:
+    """The text of an object with its own bare numbers put in quotes as they are written."""
+    # Most lines have text values only; finding that out is much cheaper than the full pattern.
+    bare = trimmed.rlike(r'"\s*+:\s*+-?[0-9]')
+    return F.when(bare, F.regexp_replace(trimmed, BARE_NUMBER, '$1"$2"')).otherwise(trimmed)
 
 
 def parse_object(trimmed: Column, keys: list[str]) -> Column:
@@ -70,10 +81,25 @@ def parse_object(trimmed: Column, keys: list[str]) -> Column:
     first, as the JSON reader would render it anew.  A missing key or JSON
     ``null`` is NULL.
     """
-    # Most lines have text values only; finding that out is much cheaper than the full pattern.
-    bare = trimmed.rlike(r'"\s*+:\s*+-?[0-9]')
-    quoted = F.when(bare, F.regexp_replace(trimmed, BARE_NUMBER, '$1"$2"')).otherwise(trimmed)
-    return F.from_json(quoted, object_schema(keys), STRICT_JSON_OPTIONS)
+    return F.from_json(quote_numbers(trimmed), object_schema(keys), STRICT_JSON_OPTIONS)
+
+
+def object_entries(trimmed: Column) -> Column:
+    """All keys of an object with the type and text of their values, in the order of the line.
+
+    ``type`` is ``text``, ``number``, ``null`` or ``other``; a key that the object
+    repeats has several entries.
+    """
+    # Texts get a leading = to tell them from numbers, lists and objects, which are read as text too.
+    marked = quote_numbers(F.regexp_replace(trimmed, TEXT, '$1"=$2'))
+    entries = F.map_entries(F.from_json(marked, "map<string,string>", STRICT_JSON_OPTIONS))
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        kind = F.when(value.isNull(), "null").when(value.startswith("="), "text").when(value.rlike("^-?[0-9]"), "number").otherwise("other")
+        return F.struct(entry["key"].alias("key"), kind.alias("type"), F.regexp_replace(value, "^=", "").alias("value"))
+
+    return F.transform(entries, typed)
 
 
 def parsed_ok(parsed: Column) -> Column:

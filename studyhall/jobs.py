@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studyhall.plans import answer_detail as detail_plan
 from studyhall.plans import answer_stats as stats
 from studyhall.plans import accounts as account_plan
-from studyhall.plans import answer_patterns, calibration, erasure, forecast, learning
+from studyhall.plans import answer_patterns, calibration, erasure, forecast, learning, log_profile
 from studyhall.plans import members as member_plan
 from studyhall.plans import pipelines
 from studyhall.plans import quiz_dimensions as dims_plan
@@ -98,6 +98,11 @@ def rejected_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys the raw logs hold, how often, and with what kinds of values."""
+    return log_profile.log_key_profile(log_profile.source_lines(spark, data_dir))
+
+
 def loaded_days(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n newest days of the answer table."""
     return stats.loaded_days(raw_table(spark, data_dir, "answer_log"), n)
