@@ -10,6 +10,7 @@ text (partition discovery would otherwise turn ``20240311`` into an int).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,14 @@ def write_table(
     return path
 
 
+def replace_values(rows: DataFrame, root: str, name: str, column: str, values: Collection) -> None:
+    """Put ``rows``, which mustn't read the table, in place of the partitions of ``values``, also of those left without rows."""
+    write_table(rows, root, name, (column,), mode="replace")
+    left = {row[0] for row in rows.select(column).distinct().collect()}
+    for gone in sorted(set(values) - left):
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{table_path(root, name)}/{column}={gone}")
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Read a table written by :func:`write_table` with its declared schema."""
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
