@@ -35,6 +35,7 @@ from studyhall.sources.loads import (
 )
 from studyhall.sources.tables import run_folder, write_table
 from studyhall.streaming import answers as streams
+from studyhall.streaming import leaderboard
 
 # Default run days: the quiz reports' day and the member day (history up to it).
 QUIZ_DAY = "20240311"
@@ -455,6 +456,14 @@ def streaming_paper_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_paper_stats(spark, out)
 
 
+def streaming_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Members with the k greatest totals of each paper, from the answers as a stream."""
+    out = run_folder(spark, "leaderboard")
+    stream = streams.answer_stream(spark, answer_log_files(data_dir))
+    leaderboard.start_leaderboard(stream, out, f"{out}/_checkpoint", k).awaitTermination()
+    return leaderboard.read_leaderboard(spark, out)
+
+
 def question_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Difficulty of every question once the ability of those who answered it is taken into account."""
     return calibration.calibrate(calibration.judged_answers(spark, data_dir))
