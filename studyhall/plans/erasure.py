@@ -25,6 +25,12 @@ BUILT = {
     "member_profile": "uid",
     "payment_history": "uid",
     "merged_payment_days": "uid",
+    "payment_days": "uid",
+    "member_totals": "uid",
+    "profile_days": "uid",
+    "profile_history": "uid",
+    "latest_answers": "userid",
+    "leaderboard": "userid",
     "answers_deduplicated": "userid",
     "answer_detail": "userid",
     "ads_top3_userdetail": "userid",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from studyhall.plans import member_parts as parts
 from studyhall.plans import members
+from studyhall.plans.erasure import erase_members
 from studyhall.sources import specs
 from studyhall.sources.loads import load_log, raw_lines
 from studyhall.sources.tables import read_table
@@ -83,3 +84,15 @@ def test_profile_versions_for_any_batches(spark, scratch):
     stored = " ".join(_rows(spark.read.parquet(f"{scratch}/profile_days")))
     assert "secret" not in stored and "Wang" not in stored and "13800000001" not in stored
     assert spark.read.parquet(f"{scratch}/rejected_lines").count() == 1
+
+
+def test_erased_members_leave_the_stored_histories(spark, scratch):
+    levels = spark.createDataFrame([(1, "gold", "a")], "vip_id bigint, vip_level string, dn string")
+    pay = [{"uid": str(u), "vip_id": "1", "paymoney": "5", "dt": "20240101", "dn": "a"} for u in (1, 2, 3)]
+    parts.load_payment_lines(_lines(spark, pay), levels, scratch)
+    parts.add_profile_lines(_lines(spark, [{"uid": str(u), "dt": "20240101", "dn": "a"} for u in (1, 2, 3)]), scratch, "one", KEY)
+    erase_members(spark, scratch, [2])
+    for name in ("payments", "payment_days", "payment_history", "member_totals", "profile_days", "profile_history"):
+        assert sorted(r.uid for r in spark.read.parquet(f"{scratch}/{name}").select("uid").collect()) == [1, 3], name
+    parts.add_profile_lines(_lines(spark, [{"uid": "2", "dt": "20240102", "dn": "a"}]), scratch, "two", KEY)
+    assert [r.start_time for r in parts.read_profile_history(spark, scratch).where("uid = 2").collect()] == ["2024-01-02"]
