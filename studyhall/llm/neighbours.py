@@ -8,7 +8,7 @@ filed in those leaves are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -29,6 +29,9 @@ LEAST_VISITED = 220
 # Vectors that the trees are built on, at most about; a leaf needs a few of them.
 SAMPLE = 50_000
 LEAST_PER_LEAF = 8
+# Copies of vectors, one for each of their leaves, that a task hands on at a time.
+COPIES_AT_ONCE = 8192
+FILED = pa.schema({"leaf": pa.int64(), "id": pa.int64(), "vector": pa.list_(pa.float64())})
 
 
 class Forest:
@@ -106,6 +109,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
 
 
+def _spread(batches: Iterator[pa.RecordBatch], leaves_of: Callable[[np.ndarray], Iterable]) -> Iterator[pa.RecordBatch]:
+    """A copy of every vector for each of its leaves.
+
+    The leaves of a query grow in number with the table, so copies are made and handed on some at a time.
+    """
+    for batch in batches:
+        rows, leaves, held = [], [], 0
+        for row, own in enumerate(leaves_of(_matrix(batch.column(1)))):
+            rows.append(np.full(len(own), row))
+            leaves.append(np.asarray(own, np.int64))
+            held += len(own)
+            if held >= COPIES_AT_ONCE or row == len(batch) - 1:
+                places = pa.array(np.concatenate(rows))
+                columns = [pa.array(np.concatenate(leaves)), batch.column(0).take(places), batch.column(1).take(places)]
+                yield pa.RecordBatch.from_arrays(columns, schema=FILED)
+                rows, leaves, held = [], [], 0
+
+
 def _nearest_in_leaf(k: int):
     """Function for a leaf's queries and vectors that returns each query's ``k`` nearest there."""
 
@@ -170,20 +191,11 @@ def nearest_neighbours(
     forest = Forest(points, float(np.sqrt(usual.longest)), leaf_size)
     if visits is None:
         visits = max(LEAST_VISITED, round(SHARE_VISITED * forest.leaves))
-    schema = pa.schema({"leaf": pa.int64(), "id": pa.int64(), "vector": pa.list_(pa.float64())})
-
-    def spread(batches: Iterator[pa.RecordBatch], leaves_of) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = leaves_of(_matrix(batch.column(1)))
-            rows_ = pa.array(np.repeat(np.arange(len(batch)), [len(x) for x in leaves]), pa.int64())
-            flat = np.concatenate([np.asarray(x, np.int64) for x in leaves]) if len(leaves) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(flat), batch.column(0).take(rows_), batch.column(1).take(rows_)], schema=schema)
-
     kind = "leaf long, id long, vector array<double>"
-    filed = distinct.mapInArrow(lambda b: spread(b, forest.file), kind)
+    filed = distinct.mapInArrow(lambda b: _spread(b, forest.file), kind)
     asking = members.where("asks").select(F.col("first").alias("id")).distinct()
     queries = distinct.join(asking, "id", "left_semi").mapInArrow(
-        lambda b: spread(b, lambda vectors: [forest.search(v, visits) for v in vectors]), kind
+        lambda b: _spread(b, lambda vectors: (forest.search(v, visits) for v in vectors)), kind
     )
     found = queries.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInArrow(
         _nearest_in_leaf(k + 1), "query long, id long, score double"

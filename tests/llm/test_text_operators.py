@@ -8,6 +8,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -339,3 +340,15 @@ def test_neighbours_keep_their_recall_with_many_leaves(spark, monkeypatch):
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 200 == 0).collect()
     best = {q: set(np.argsort(-np.where(np.arange(8000) == q, -np.inf, vectors @ vectors[q]))[:20].tolist()) for q in range(0, 8000, 200)}
     assert sum(r.vec_id in best[r.query_id] for r in found) / (20 * len(best)) >= 0.9
+
+
+def test_vectors_with_many_leaves_are_copied_some_at_a_time():
+    vectors = pa.array(np.random.default_rng(3).normal(size=(500, 8)).tolist(), pa.list_(pa.float64()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500), pa.int64()), vectors], names=["id", "vector"])
+    leaves = lambda some: (range(i, i + 1000) for i in range(len(some)))
+    parts = list(neighbours._spread(iter([batch]), leaves))
+    assert max(len(p) for p in parts) < neighbours.COPIES_AT_ONCE + 1000
+    copies = pa.Table.from_batches(parts)
+    assert copies.column("leaf").to_pylist() == [leaf for i in range(500) for leaf in range(i, i + 1000)]
+    assert copies.column("id").to_pylist() == [i for i in range(500) for _ in range(1000)]
+    assert copies.column("vector")[499_999] == vectors[499]
