@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from studyhall import jobs
 from studyhall.plans import answer_patterns as patterns
-from studyhall.plans import answer_stats
+from studyhall.plans import answer_stats, shared_mistakes
 
 ANSWERS = "userid bigint, dn string, questionid bigint, useranswer string, question_answer bigint"
 
@@ -28,6 +30,27 @@ def test_members_with_many_mistakes_are_compared_alike(spark, odd_dir, monkeypat
     assert _rows(jobs.copied_answers(spark, odd_dir, 2)) == expected != []
 
 
+def test_copied_answers_don_t_depend_on_groups_and_copy_no_pairs(spark, monkeypatch):
+    # Members made up for the test: two of three answers to 12 questions, some with a second try.
+    rows = [(u, "a", q, "ABC"[(u * q + t) % 3], 0) for u in range(60) for q in range(12) for t in range(1 + u % 2) if (u + q) % 3]
+    answers = spark.createDataFrame(rows, ANSWERS)
+    given = {}
+    for u, _, q, text, _ in rows:
+        given.setdefault(u, {}).setdefault(q, set()).add(text)
+    expected = []
+    for u, v in combinations(range(60), 2):
+        both = given[u].keys() & given[v].keys()
+        same = sum(bool(given[u][q] & given[v][q]) for q in both)
+        if same >= 3:
+            expected.append((u, v, same, len(both)))
+    for size, tile in ((2048, 4096), (7, 4)):
+        monkeypatch.setattr(patterns, "GROUP_SIZE", size)
+        monkeypatch.setattr(shared_mistakes, "TILE", tile)
+        found = patterns.copied_answers(answers)
+        assert sorted((r.userid, r.otherid, r.samewrong, r.bothwrong) for r in found.collect()) == expected
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strength_leaves_out_the_question_itself(spark):
     rows = [(1, "a", 1, "B", 0), (1, "a", 2, "A", 1), (2, "a", 1, "B", 0), (2, "a", 2, "C", 0), (3, "a", 1, None, 1)]
     got = {(r.questionid, r.options): (r.answers, r.rightcount, str(r.share), r.strength) for r in patterns.option_analysis(spark.createDataFrame(rows, ANSWERS)).collect()}
