@@ -7,9 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from studyhall import jobs
+from studyhall.plans import answer_detail
 from studyhall.plans import pipelines as P
 from studyhall.sources import loads, specs
-from studyhall.sources.tables import read_table, write_table
+from studyhall.sources.tables import read_stored, read_table, write_table
 
 
 def _multiset(df):
@@ -48,6 +50,18 @@ def test_quiz_pipelines_end_to_end(spark, small_dir, scratch):
     assert tables == set(P.REPORTS)
 
 
+def test_wide_detail_is_written_by_the_tasks_that_join_it(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(answer_detail, "ANSWERS_A_TASK", 100)
+    P.quiz_load_run(spark, small_dir, scratch)
+    P.quiz_warehouse_run(spark, scratch, "20240311")
+    answers = read_table(spark, scratch, "answers", specs.ANSWER_SCHEMA).where("dt = '20240311'")
+    tasks = answer_detail.dealt_answers(answers).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 10 and max(t["count"] for t in tasks) < 300
+    stored = read_stored(spark, scratch, "answer_detail")
+    assert stored.select("_metadata.file_path").distinct().count() > 10
+    assert _multiset(stored.select(*answer_detail.DETAIL_COLUMNS)) == _multiset(jobs.answer_detail(spark, small_dir, "20240311"))
+
+
 def test_compact_day_keeps_rows_and_caps_files(spark, small_dir, scratch):
     answers = loads.load_answers(spark, small_dir)
     write_table(answers, scratch, "answers")
