@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyhall.sources.loads import raw_table
+from studyhall.sources.loads import distinct_rows, raw_table
 from studyhall.sources.specs import ANSWER_COLUMNS
 from studyhall.sources.tables import written
 
@@ -26,7 +26,7 @@ TOLERANCE = 1e-7
 
 def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of all days that are right (1) or wrong (0), identical rows once."""
-    rows = raw_table(spark, data_dir, "answer_log").select(*ANSWER_COLUMNS).dropDuplicates()
+    rows = distinct_rows(raw_table(spark, data_dir, "answer_log").select(*ANSWER_COLUMNS))
     return rows.where("question_answer in (0, 1)").select("userid", "questionid", "dn", F.col("question_answer").alias("correct"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyhall.functions.scalars import ratio2, yyyymmdd_to_iso
+from studyhall.sources.loads import distinct_rows
 
 MEMBER = ["userid", "dn"]
 LONGEST_PAUSE = 30 * 60
@@ -76,7 +77,7 @@ def mistake_book(answer_log: DataFrame, questions: DataFrame) -> DataFrame:
     Only answers flagged 0 or 1 count, identical rows once.  Of several answers
     at the latest time, a right one settles the question.
     """
-    flagged = answer_log.where(F.col("question_answer").isin(0, 1)).dropDuplicates()
+    flagged = distinct_rows(answer_log.where(F.col("question_answer").isin(0, 1)))
     key = ["userid", "questionid", "dn"]
     latest = flagged.groupBy(*key).agg(
         F.count(F.lit(1)).alias("tries"),
