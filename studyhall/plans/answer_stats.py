@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from studyhall.functions.scalars import ratio2, strip_ws
 from studyhall.operators.aggregates import mean_2dp, tenths
 from studyhall.operators.ranking import dense_rank_within
+from studyhall.sources.loads import dealt
 from studyhall.sources.specs import ANSWER_COLUMNS
 
 DAY_SITE = ["dt", "dn"]
@@ -203,7 +204,7 @@ def late_answers(answer_log: DataFrame) -> DataFrame:
 
 def answers_deduplicated(answer_log: DataFrame) -> DataFrame:
     """One row per distinct raw answer row (NULL equal to NULL) with its copy count."""
-    return answer_log.groupBy(*ANSWER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt(answer_log.select(*ANSWER_COLUMNS), *ANSWER_COLUMNS).groupBy(*ANSWER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def question_type_usage(answers: DataFrame, questions: DataFrame) -> DataFrame:

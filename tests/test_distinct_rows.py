@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from studyhall.plans.answer_stats import answers_deduplicated
 from studyhall.sources import loads, specs
 
 
@@ -22,3 +23,9 @@ def test_more_rows_make_more_tasks_and_are_dealt_before_they_are_compared(spark,
     rows = answers(spark)
     assert_dealt_before_compared(loads.distinct_rows(rows))
     assert loads.distinct_rows(rows).count() == len({tuple(r) for r in rows.collect()})
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(loads, "ROWS_A_TASK", 50)
+    assert_dealt_before_compared(answers_deduplicated(answers(spark)))
+    assert sum(r["copies"] for r in answers_deduplicated(answers(spark)).collect()) == 1000
