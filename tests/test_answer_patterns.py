@@ -68,3 +68,10 @@ def test_tutoring_lists_don_t_depend_on_id_blocks(spark, monkeypatch):
     assert whole[0].userids == "0,3,6,9,12,15" and whole[1].userids == "18,1,4,7,10,13"
     monkeypatch.setattr(answer_stats, "ID_BLOCK", 4)
     assert answer_stats.tutoring_lists(scores, 6).orderBy("list_no").collect() == whole
+
+
+def test_recommendations_send_the_courses_of_members_to_other_tasks_once(spark):
+    answers = spark.createDataFrame([(u, "a", c) for u in range(6) for c in range(u % 3 + 1)], "userid long, dn string, sitecourseid long")
+    courses = spark.createDataFrame([(c, "a", "20240311") for c in range(4)], "sitecourseid long, dn string, dt string")
+    found = patterns.course_recommendations(answers, courses)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
