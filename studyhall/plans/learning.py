@@ -1,8 +1,8 @@
 """How members learn: study sessions, return rates, open mistakes and course progress.
 
 These read the answer log itself.  A very active member may hold a large part
-of it, so answers are reduced to distinct times, days or chapters before
-anything is ordered per member.
+of it, so answers are reduced to distinct days or chapters before anything is
+ordered per member; only sessions order the answers themselves.
 """
 
 from __future__ import annotations
@@ -28,19 +28,15 @@ def _clock_seconds(time: str) -> Column:
 def study_sessions(answers: DataFrame, longest_pause: int = LONGEST_PAUSE) -> DataFrame:
     """Answers of each member and site split where they pause for more than ``longest_pause`` seconds.
 
-    Sessions are found on a member's distinct answer times, at most one a second;
-    the answers then join the session of their time.  Answers without a valid
-    time are left out.
+    Answers without a valid time are left out.  A member's answers are sent to one task
+    once, with the columns that sessions need; sorting them there can use the disk.
     """
     timed = answers.select(*MEMBER, "questionid", "question_answer", "lasttime", _clock_seconds("lasttime").alias("at"))
-    timed = timed.where(F.col("at").isNotNull())
     by_time = Window.partitionBy(*MEMBER).orderBy("at")
-    times = timed.select(*MEMBER, "at", "lasttime").distinct()
     pause = F.col("at") - F.lag("at").over(by_time)
-    starts = times.withColumn("_start", F.when(pause.isNull() | (pause > longest_pause), F.col("at")))
-    placed = starts.select(*MEMBER, "at", F.max("_start").over(by_time).alias("session"))
+    starts = timed.where(F.col("at").isNotNull()).withColumn("_start", F.when(pause.isNull() | (pause > longest_pause), F.col("at")))
     return (
-        timed.join(placed, [*MEMBER, "at"])
+        starts.withColumn("session", F.max("_start").over(by_time))
         .groupBy(*MEMBER, "session")
         .agg(
             F.min("lasttime").alias("start_time"),

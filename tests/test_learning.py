@@ -45,3 +45,8 @@ def test_mistakes_end_with_a_right_answer_at_the_latest_time(spark):
         [(6, "a", "d1", "A"), (6, "a", "d2", "C"), (6, "a", "d2", "B")], "questionid bigint, dn string, dt string, answer string"
     )
     assert [tuple(r) for r in learning.mistake_book(answers, questions).collect()] == [(1, 6, "a", 2, 1, "t1", "B")]
+
+
+def test_sessions_send_answers_to_other_tasks_once(spark):
+    answers = spark.createDataFrame([(1, "a", 1, 1, "2024-03-10 23:50:00")], "userid long, dn string, questionid long, question_answer long, lasttime string")
+    assert learning.study_sessions(answers)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
