@@ -2,15 +2,18 @@
 
 An answer is right with probability ``1 / (1 + exp(hardness - ability))``.  Abilities and
 hardness have standard normal priors, so exactly one set of values fits best.  The fit
-goes back and forth: a Newton step for every ability given the hardness of questions,
-then one for every hardness.  Both steps leave out what all values of a site have in
+goes back and forth: the best ability of every member given the hardness of questions,
+then a Newton step for every hardness.  Both leave out what all values of a site have in
 common, which would converge slowly; each site's mean is therefore taken off after each
-round, as the best fit has mean 0.  Values stay in written tables; a round sends the
-driver one number.
+round, as the best fit has mean 0.
+
+Answers are dealt into groups of members once and kept there.  A round sends the hardness
+of questions to the groups and a few sums for each question back, but no answers.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +21,11 @@ from studyhall.sources.loads import distinct_rows, raw_table
 from studyhall.sources.specs import ANSWER_COLUMNS
 from studyhall.sources.tables import written
 
-MEMBER = ["userid", "dn"]
 QUESTION = ["questionid", "dn"]
 # The fit ends when no hardness changes by more than this.
 TOLERANCE = 1e-7
+# Pairs of member and question in a group of members, about.
+GROUP_ROWS = 1 << 19
 
 
 def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +34,6 @@ def judged_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where("question_answer in (0, 1)").select("userid", "questionid", "dn", F.col("question_answer").alias("correct"))
 
 
-def _step(counts: DataFrame, abilities: DataFrame, hardness: DataFrame, key: list[str], value: str, sign: int) -> DataFrame:
-    """A Newton step for the ``value`` of each ``key``, at most 1 wide so that it can't run away; ``before`` keeps the old one."""
-    chance = 1 / (1 + F.exp(F.col("hardness") - F.col("ability")))
-    seen = counts.join(abilities.select(*MEMBER, "ability"), MEMBER).join(hardness.select(*QUESTION, "hardness"), QUESTION)
-    slope = sign * F.sum(F.col("correct") - F.col("answers") * chance) - F.max(value)
-    bend = F.sum(F.col("answers") * chance * (1 - chance)) + 1
-    step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), slope / bend))
-    return seen.groupBy(*key).agg(F.max(value).alias("before"), (F.max(value) + step).alias(value))
-
-
 def calibrate(answers: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Number of answers, right ones and ``difficulty`` of every question.
 
@@ -47,22 +41,38 @@ def calibrate(answers: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     answer.  ``difficulty`` is the chance that a member of ability 0 is wrong.
     No answers give no questions.
     """
+    from studyhall.llm.shared import with_code  # needs packages that the other reports do without
+    from studyhall.plans import member_abilities
+
+    known = with_code(answers).dropna(subset=["userid", *QUESTION])
     counts = written(
-        answers.groupBy("userid", "questionid", "dn").agg(F.count("*").alias("answers"), F.sum("correct").alias("correct")), "answer-counts"
+        known.groupBy("userid", *QUESTION).agg(F.count("*").alias("answers"), F.sum("correct").cast("long").alias("correct")), "answer-counts"
     )
-    abilities = counts.select(*MEMBER, F.lit(0.0).alias("ability")).distinct()
-    hardness = counts.select(*QUESTION, F.lit(0.0).alias("hardness")).distinct()
+    totals = counts.groupBy(*QUESTION).agg(F.sum("answers").alias("answers"), F.sum("correct").alias("rightcount"))
+    questions = written(totals.withColumn("hardness", F.lit(0.0)), "hardness")
+    groups = 1 + counts.count() // GROUP_ROWS
+    group = F.pmod(F.xxhash64("userid"), F.lit(groups)).alias("group")
+    packed = counts.select("*", group).groupBy("dn", "group").applyInArrow(member_abilities.pack_group, member_abilities.GROUP_COLUMNS)
+    # With fewer tasks than usual, Spark would send the groups to other tasks in every round.
+    tasks = max(groups, int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    members = packed.repartition(tasks, "dn", "group").sortWithinPartitions("dn", "group").persist(StorageLevel.MEMORY_AND_DISK)
+    members.count()  # once stored, they stay in place
     change = 1.0
     while change > tolerance:
-        able = written(_step(counts, abilities, hardness, MEMBER, "ability", 1), "abilities")
-        hard = written(_step(counts, able, hardness, QUESTION, "hardness", -1), "hardness")
-        both = able.select("dn", F.col("ability").alias("value")).union(hard.select("dn", "hardness"))
-        means = both.groupBy("dn").agg(F.avg("value").alias("mean"))
-        abilities = able.join(means, "dn").select(*MEMBER, (F.col("ability") - F.col("mean")).alias("ability"))
-        centred = hard.join(means, "dn").select(*QUESTION, (F.col("hardness") - F.col("mean")).alias("hardness"), "before")
-        hardness = written(centred, "centred-hardness")
-        change = hardness.agg(F.max(F.abs(F.col("hardness") - F.col("before")))).first()[0] or 0.0
-    totals = counts.groupBy(*QUESTION).agg(F.sum("answers").alias("answers"), F.sum("correct").alias("rightcount"))
-    return totals.join(hardness, QUESTION).select(
-        "questionid", "dn", "answers", F.col("rightcount").cast("long").alias("rightcount"), (1 / (1 + F.exp(-F.col("hardness")))).alias("difficulty")
-    )
+        named = members.select(*[F.col(c).alias(c) for c in ("dn", "group")], F.explode("questions").alias("questionid"))
+        asked = named.join(questions.select(*QUESTION, "hardness"), QUESTION)
+        both = members.groupBy("dn", "group").cogroup(asked.groupBy("dn", "group"))
+        sums = both.applyInArrow(member_abilities.answer_sums, member_abilities.SUM_COLUMNS)
+        sums = sums.groupBy(*QUESTION).agg(*[F.sum(c).alias(c) for c in ("slope", "bend", "abilities", "members")])
+        # At most 1 wide, so that a step can't run away.
+        step = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.col("slope") - F.col("hardness")) / (F.col("bend") + 1)))
+        moved = written(questions.drop("before").join(sums, QUESTION).withColumn("moved", F.col("hardness") + step), "moved-hardness")
+        mean = (F.sum("abilities") + F.sum("moved")) / (F.sum("members") + F.count("*"))
+        means = moved.groupBy("dn").agg(mean.alias("mean"))
+        centred = moved.join(means, "dn").select(
+            *QUESTION, "answers", "rightcount", (F.col("moved") - F.col("mean")).alias("hardness"), F.col("hardness").alias("before")
+        )
+        questions = written(centred, "hardness")
+        change = questions.agg(F.max(F.abs(F.col("hardness") - F.col("before")))).first()[0] or 0.0
+    members.unpersist()
+    return questions.select("questionid", "dn", "answers", "rightcount", (1 / (1 + F.exp(-F.col("hardness")))).alias("difficulty"))

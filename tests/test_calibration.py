@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from studyhall.plans import calibration
 from studyhall.plans.calibration import calibrate
 
 SCHEMA = "userid long, questionid long, dn string, correct int"
@@ -42,3 +43,19 @@ def test_fit_equals_a_dense_solver_and_mirrors_when_answers_are_swapped(spark):
     swapped = calibrate(spark.createDataFrame([(*r[:3], 1 - r[3]) for r in rows], SCHEMA)).collect()
     assert max(abs(r.difficulty + found[r.questionid, r.dn].difficulty - 1) for r in swapped) < 1e-6
     assert calibrate(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rounds_leave_answers_in_place(spark, monkeypatch):
+    plans, written = [], calibration.written
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written(df, name)
+
+    monkeypatch.setattr(calibration, "written", noted)
+    monkeypatch.setattr(calibration, "GROUP_ROWS", 20)
+    rows = [(u, q, "a", (u + q) % 3 % 2) for u in range(30) for q in range(8)]
+    found = {r.questionid: r.difficulty for r in calibrate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert max(abs(found[q] - d) for (q, _), d in dense(rows).items()) < 1e-6
+    rounds = [p.split("FlatMapCoGroupsInArrow")[1] for p in plans if "FlatMapCoGroupsInArrow" in p]
+    assert rounds and all("Exchange hash" not in p.split("InMemoryTableScan")[0] for p in rounds)
