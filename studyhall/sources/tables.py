@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_CODEC = "snappy"
+# Files that a task keeps open at most; it sorts the rows of further partitions.
+OPEN_FILES = 32
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,6 +42,15 @@ def _spread(df: DataFrame, partition_by: tuple[str, ...], files_per_partition: i
     return df.hint("rebalance", *partition_by)
 
 
+def keep_files_open(spark: SparkSession) -> None:
+    """Let the session's tasks keep a file open for each partition that they write, instead of sorting all their rows first.
+
+    The setting stays, as a stream reads it only after it has started.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    spark.conf.set(setting, str(max(OPEN_FILES, int(spark.conf.get(setting)))))
+
+
 def write_table(
     df: DataFrame,
     root: str,
@@ -69,6 +80,7 @@ def write_table(
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
     else:
         raise ValueError(f"unknown write mode {mode!r}")
+    keep_files_open(df.sparkSession)
     writer.parquet(path)
     return path
 
