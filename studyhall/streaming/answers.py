@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studyhall.functions.scalars import score1
 from studyhall.sources.loads import type_answers
 from studyhall.sources.specs import ANSWER_COLUMNS, ANSWER_SCHEMA, RAW_ANSWER_SCHEMA
-from studyhall.sources.tables import read_table, table_path, write_table, written
+from studyhall.sources.tables import keep_files_open, read_table, table_path, write_table, written
 
 STATS_SCHEMA = T.StructType(
     [
@@ -58,6 +58,7 @@ def start_answer_load(stream: DataFrame, out_root: str, checkpoint: str, availab
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    keep_files_open(stream.sparkSession)
     return writer.start(table_path(out_root, "answers"))
 
 
