@@ -8,6 +8,8 @@ history itself, so days can arrive late, be repeated or be replaced.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def _part() -> Column:
     return F.pmod(F.xxhash64("uid"), F.lit(PARTS)).cast("int").alias("part")
 
 
-def _stored(spark: SparkSession, warehouse: str, name: str, schema: T.StructType, parts: set[int]) -> DataFrame:
+def _stored(spark: SparkSession, warehouse: str, name: str, schema: T.StructType, parts: Collection[int]) -> DataFrame:
     """The given parts of a table; a table that isn't stored yet has no rows."""
     try:
         return read_table(spark, warehouse, name, schema).where(F.col("part").isin(*parts))
@@ -130,6 +132,13 @@ def profile_versions(days: DataFrame) -> DataFrame:
     return start.withColumn("end_time", F.coalesce(F.lead("start_time").over(by_day), F.lit(OPEN_END)))
 
 
+def _greatest(lines: DataFrame) -> DataFrame:
+    """Of each member's lines on one day the greatest as text, with its columns."""
+    others = [c for c in specs.MEMBERS.columns if c not in (*MEMBER, "dt")]
+    best = lines.groupBy(*MEMBER, "dt").agg(F.max(F.struct("line", *others)).alias("best"))
+    return best.select("best.line", *[F.col(c) if c in (*MEMBER, "dt") else F.col(f"best.{c}") for c in specs.MEMBERS.columns], _part())
+
+
 def add_profile_lines(lines: DataFrame, warehouse: str, batch: str, key: bytes) -> None:
     """Merge a batch of raw member lines into the stored profile history.
 
@@ -137,25 +146,27 @@ def add_profile_lines(lines: DataFrame, warehouse: str, batch: str, key: bytes)
     day the greatest as text counts, so it is kept, encrypted with ``key`` (16, 24 or 32
     bytes, the same for all batches); names, phones and passwords are masked.  Lines
     whose ``dt`` isn't a valid day are left out.
+
+    Each batch keeps its lines in a folder of its own, so they are written once and not
+    again with every later batch.
     """
-    parsed = parse_lines(lines, specs.MEMBERS)
+    spark, parsed = lines.sparkSession, parse_lines(lines, specs.MEMBERS)
     _store_rejects(parsed, specs.MEMBERS, warehouse, batch)
-    rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns])
+    rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns]).drop("_reason")
     valid = F.col("dt").rlike("^[0-9]{8}$") & yyyymmdd_to_iso("dt").try_cast("date").isNotNull() & (F.length("dt") == 8)
-    others = [c for c in specs.MEMBERS.columns if c not in (*MEMBER, "dt")]
 
-    def greatest(some: DataFrame) -> DataFrame:
-        best = some.groupBy(*MEMBER, "dt").agg(F.max(F.struct("line", *others)).alias("best"))
-        columns = [F.col(c) if c in (*MEMBER, "dt") else F.col(f"best.{c}") for c in specs.MEMBERS.columns]
-        return written(best.select(*columns, F.aes_encrypt("best.line", F.lit(key)).alias("sealed_line"), _part()), "profile-days")
-
-    opened = lambda sealed: sealed.withColumn("line", F.aes_decrypt("sealed_line", F.lit(key)).cast("string"))
-    new = greatest(rows.where(valid))
-    parts = _parts(new)
-    days = greatest(opened(_stored(lines.sparkSession, warehouse, PROFILE_DAYS, PROFILE_SCHEMA, parts).union(new)))
-    replace_values(days, warehouse, PROFILE_DAYS, "part", parts)
-    history = written(profile_versions(days).select(*VERSION_COLUMNS, "part"), "profile-history")
-    replace_values(history, warehouse, PROFILE_HISTORY, "part", parts)
+    def stored(name: str, parts: Collection[int]) -> DataFrame:
+        sealed = _stored(spark, warehouse, name, PROFILE_SCHEMA, parts)
+        return sealed.select(F.aes_decrypt("sealed_line", F.lit(key)).cast("string").alias("line"), *specs.MEMBERS.columns)
+
+    own = f"{PROFILE_DAYS}/batch={checked_name(batch)}"
+    days = _greatest(stored(own, range(PARTS)).union(rows.where(valid))).hint("rebalance", "part")
+    # Encrypted text can't be compressed, so lines are encrypted where they are written.
+    sealed = days.withColumn("sealed_line", F.aes_encrypt("line", F.lit(key))).select(*PROFILE_SCHEMA.names)
+    write_table(sealed, warehouse, own, ("part",), mode="replace", dealt=True)
+    parts = _parts(_stored(spark, warehouse, own, PROFILE_SCHEMA, range(PARTS)))
+    history = profile_versions(_greatest(stored(PROFILE_DAYS, parts)).drop("line"))
+    write_table(history.select(*VERSION_COLUMNS, "part"), warehouse, PROFILE_HISTORY, ("part",), mode="replace")
 
 
 def read_profile_history(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -86,6 +86,18 @@ def test_profile_versions_for_any_batches(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rejected_lines").count() == 1
 
 
+def test_lines_of_earlier_batches_stay_in_their_files(spark, scratch):
+    member = lambda day, **more: {"uid": "1", "dn": "a", "dt": day, **more}
+    parts.add_profile_lines(_lines(spark, [member("20240101", qq="1"), member("20240102", qq="2")]), scratch, "one", KEY)
+    before = _files(spark, f"{scratch}/profile_days")
+    parts.add_profile_lines(_lines(spark, [member("20240102", qq="3")]), scratch, "two", KEY)
+    assert before < _files(spark, f"{scratch}/profile_days")
+    # A batch that comes again with other lines adds them to those it had.
+    parts.add_profile_lines(_lines(spark, [member("20240103", qq="4")]), scratch, "one", KEY)
+    got = parts.read_profile_history(spark, scratch).orderBy("start_time").collect()
+    assert [(r.qq, r.start_time) for r in got] == [("1", "2024-01-01"), ("3", "2024-01-02"), ("4", "2024-01-03")]
+
+
 def test_erased_members_leave_the_stored_histories(spark, scratch):
     levels = spark.createDataFrame([(1, "gold", "a")], "vip_id bigint, vip_level string, dn string")
     pay = [{"uid": str(u), "vip_id": "1", "paymoney": "5", "dt": "20240101", "dn": "a"} for u in (1, 2, 3)]
