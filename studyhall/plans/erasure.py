@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from studyhall.sources.tables import table_path, written
+from studyhall.sources.tables import keep_files_open, table_path, written
 
 # Tables that every erasure reports, and the column that holds the member.
 LOGS = {"members": "uid", "registrations": "uid", "payments": "uid", "answers": "userid"}
@@ -57,21 +57,32 @@ def _stored(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]] | Non
     return spark.read.schema(T.StructType(fields)).parquet(path), parts
 
 
-def _rewrite(table: DataFrame, parts: list[str], path: str, named: Column, kept: DataFrame) -> None:
-    """Replace the partitions that have rows with ``named`` by their rows in ``kept``."""
-    spark = table.sparkSession
+def _counts(table: DataFrame, parts: list[str], named: Column, gone: Column) -> DataFrame:
+    """Per partition: rows that are ``named``, rows that are ``gone`` and all rows."""
+    sums = [F.count_if(named).alias("named"), F.count_if(gone).alias("gone"), F.count("*").alias("rows")]
+    return written(table.groupBy(*parts).agg(*sums), "partition-counts")
+
+
+def _rewrite(table: DataFrame, parts: list[str], path: str, counts: DataFrame, kept: DataFrame) -> None:
+    """Replace the partitions that have named rows by their rows in ``kept``.
+
+    The tasks that read a partition's files write its new ones, which take the place of the
+    old ones once all are written.
+    """
     if not parts:
         written(kept, "kept").write.mode("overwrite").parquet(path)
         return
-    where = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    touched = table.groupBy(*parts).agg(F.max(named).alias("named"), F.min(where).alias("folder")).where("named").drop("named")
-    touched = written(touched, "touched-partitions")
-    same = [kept[p].eqNullSafe(touched[p]) for p in parts]
-    rows = written(kept.join(touched, same, "left_semi"), "kept")
-    rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-    left = rows.select(*parts).distinct()
-    for gone in touched.join(left, [touched[p].eqNullSafe(left[p]) for p in parts], "left_anti").select("folder").collect():
-        rows.drop(*parts).limit(0).write.mode("overwrite").parquet(unquote(gone["folder"]))
+
+    def of(rows: DataFrame, some: DataFrame) -> DataFrame:
+        return rows.join(some, [rows[p].eqNullSafe(some[p]) for p in parts], "left_semi")
+
+    touched = counts.where("named > 0")
+    emptied = touched.where("gone = rows")
+    folders = [] if emptied.isEmpty() else of(table, emptied).select("_metadata.file_path").distinct().collect()
+    keep_files_open(table.sparkSession)
+    of(kept, touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    for folder in sorted({dirname(f["file_path"]) for f in folders}):
+        kept.drop(*parts).limit(0).write.mode("overwrite").parquet(unquote(folder))
 
 
 def _erase(spark: SparkSession, path: str, column: str, uids: Collection[int]) -> tuple[int, int]:
@@ -80,9 +91,10 @@ def _erase(spark: SparkSession, path: str, column: str, uids: Collection[int]) -
         return 0, 0
     table, parts = found
     named = F.coalesce(F.col(column).isin(*uids), F.lit(False))
-    erased, rows = table.agg(F.count_if(named), F.count("*")).first()
+    counts = _counts(table, parts, named, named)
+    erased, rows = (n or 0 for n in counts.agg(F.sum("gone"), F.sum("rows")).first())
     if erased:
-        _rewrite(table, parts, path, named, table.where(~named))
+        _rewrite(table, parts, path, counts, table.where(~named))
     return erased, rows - erased
 
 
@@ -91,13 +103,15 @@ def _erase_from_lists(spark: SparkSession, path: str, uids: Collection[int]) ->
     if (found := _stored(spark, path)) is None:
         return
     table, parts = found
-    ids, gone = F.split("userids", ","), F.array(*[F.lit(str(u)) for u in uids])
-    named = F.coalesce(F.arrays_overlap(ids, gone), F.lit(False))
-    if table.where(named).isEmpty():
+    ids, erased = F.split("userids", ","), F.array(*[F.lit(str(u)) for u in uids])
+    named = F.coalesce(F.arrays_overlap(ids, erased), F.lit(False))
+    left = F.filter(ids, lambda i: ~F.array_contains(erased, i))
+    gone = named & (F.size(left) == 0)
+    counts = _counts(table, parts, named, gone)
+    if counts.where("named > 0").isEmpty():
         return
-    left = F.filter(ids, lambda i: ~F.array_contains(gone, i))
-    kept = table.where(~named | (F.size(left) > 0)).withColumn("userids", F.when(named, F.array_join(left, ",")).otherwise(F.col("userids")))
-    _rewrite(table, parts, path, named, kept)
+    kept = table.where(~gone).withColumn("userids", F.when(named, F.array_join(left, ",")).otherwise(F.col("userids")))
+    _rewrite(table, parts, path, counts, kept)
 
 
 def erase_members(spark: SparkSession, warehouse: str, uids: Collection[int]) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from studyhall import jobs
 from studyhall.plans.erasure import erase_members
 from studyhall.plans.forecast import payment_forecast
-from studyhall.sources.tables import read_stored, write_table
+from studyhall.sources.tables import checkpoint_root, read_stored, write_table
 
 
 def _rows(df):
@@ -38,6 +39,16 @@ def test_only_partitions_with_erased_members_change(spark, scratch):
     assert [(r.erased, r.kept) for r in erase_members(spark, scratch, [1, 2, 3]).orderBy("table_name").collect()] == [(0, 4), (0, 1), (0, 0), (0, 0)]
 
 
+def test_kept_rows_are_written_once(spark, scratch):
+    rows = [(u, f"v{u}", "d1", "a") for u in range(20)] + [(1, "only", "d2", "a")]
+    write_table(spark.createDataFrame(rows, "userid long, v string, dt string, dn string"), scratch, "answers")
+    copies = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("studyhall-kept-*"))
+    before = copies()
+    assert [r.kept for r in erase_members(spark, scratch, [1]).where("table_name = 'answers'").collect()] == [19]
+    assert sorted(r.v for r in read_stored(spark, scratch, "answers").collect()) == sorted(f"v{u}" for u in range(20) if u != 1)
+    assert copies() == before
+
+
 def test_forecast_ignores_the_last_day_and_beats_the_bound(spark, small_dir):
     logs = [jobs.load_log(spark, small_dir, s) for s in (jobs.specs.MEMBERS, jobs.specs.PAYMENTS, jobs.specs.REGISTRATIONS)]
     answers = jobs.load_answers(spark, small_dir)
