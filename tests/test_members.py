@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from studyhall.plans import members as M
 from studyhall.plans import pipelines as P
+from studyhall.sources import specs
 
 VIP_SCHEMA = "vip_id bigint, vip_level string, start_time string, end_time string, last_modify_time string, max_free string, min_free string, next_level string, operator string, dn string"
 PAY_SCHEMA = "uid bigint, paymoney string, siteid bigint, vip_id bigint, dt string, dn string"
@@ -202,3 +203,14 @@ def test_latest_profile_merges_day_by_day(spark, odd_dir):
     merged = sorted(map(tuple, current.collect()), key=str)
     assert merged == one_pass
     assert all(r.password == "******" for r in current.collect())
+
+
+def test_profile_reads_each_payment_once(spark, capsys):
+    def table(columns):
+        return spark.createDataFrame([(None,) * len(columns)], ", ".join(f"{c} string" for c in columns))
+
+    logs = [table(s.columns) for s in (specs.MEMBERS, specs.REGISTRATIONS, specs.ADS, specs.MEMBER_SITES)]
+    payments = table([*specs.PAYMENTS.columns, "paid_once"]).where("paid_once is null")
+    M.member_profile(*logs, payments, table(specs.VIP_LEVELS.columns), "20240313").explain()
+    plan = capsys.readouterr().out
+    assert len([line for line in plan.splitlines() if "Scan" in line and "paid_once" in line]) == 1
