Nearest neighbours: rank hits before they are shuffled (op9_neighbours)

Symptom: The search shuffled every hit of every leaf, only to remove repeats and keep a few per query.
Evidence: Over 51,282 vectors, 11.3 million hits crossed a shuffle for the removal of repeats before 21 per query were kept; that stage alone took 12 s of task time.
Fix: Hits are ranked with ties sharing a rank, so Spark leaves out all but the best in the tasks that found them; repeats are removed afterwards, without a shuffle of their own.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 525 -> 383 s, shuffle 1.32 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 16478 -> 7173 s, shuffle 60.46 -> 12.68 GB, spill 70.76 -> 60.38 GB, read 1.73 -> 1.73 GB, longest task 132 -> 141 s, peak JVM execution memory of a task 1713 -> 1478 MB; with hot keys, at 0.6 GB of input CPU 310 -> 286 s, shuffle 0.78 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 206 MB.

@@ -202,7 +202,8 @@ def nearest_neighbours(
     )
     # From the nearest distinct vectors to all rows that hold them.
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    classes = found.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    # Repeats from several trees share a rank, so all but the best hits can be left out before repeats are removed.
+    classes = found.withColumn("place", F.dense_rank().over(best)).where(F.col("place") <= k + 1).distinct()
     holders = members.where(F.col("place") <= k + 1).select(F.col("id").alias("holder"), F.col("first").alias("id"))
     rows_found = classes.join(holders, "id").select("query", F.struct((-F.col("score")).alias("minus"), "holder").alias("hit"))
     lists = rows_found.groupBy("query").agg(F.slice(F.sort_array(F.collect_list("hit")), 1, k + 1).alias("hits"))

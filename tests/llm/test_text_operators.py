@@ -333,6 +333,14 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_hits_are_ranked_before_they_are_shuffled(spark):
+    vectors = np.random.default_rng(4).normal(size=(300, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    plan = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("FlatMapCoGroupsInArrow")]
+    assert "WindowGroupLimit" in above[above.rindex("Exchange") :]
+
+
 def test_neighbours_keep_their_recall_with_many_leaves(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF_SIZE", 8)
     vectors = np.random.default_rng(2).normal(size=(8000, 32))
