Nearest neighbours: compare a leaf's queries in blocks (op9_neighbours)

Symptom: Python spent more time on choosing the best vectors of a leaf than on comparing them.
Evidence: In a trial with 185 queries and 205 vectors in a leaf, 7.6 ms went by, of which the inner products took 2.1 ms; the rest was one partition and one sort per query.
Fix: Inner products and the choice of the best are made for a block of queries at a time; blocks hold a fixed number of pairs, and hits are sorted only if there are ties for the last place.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 525 -> 383 s, shuffle 1.32 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 449 -> 449 MB; at 6 GB of input CPU 16478 -> 7173 s, shuffle 60.46 -> 12.68 GB, spill 70.76 -> 60.38 GB, read 1.73 -> 1.73 GB, longest task 132 -> 141 s, peak JVM execution memory of a task 1713 -> 1478 MB; with hot keys, at 0.6 GB of input CPU 310 -> 286 s, shuffle 0.78 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 206 MB.

@@ -31,6 +31,8 @@ SAMPLE = 50_000
 LEAST_PER_LEAF = 8
 # Copies of vectors, one for each of their leaves, that a task hands on at a time.
 COPIES_AT_ONCE = 8192
+# Pairs of a query and a vector that are compared at a time.
+PAIRS_AT_ONCE = 16_384
 FILED = pa.schema({"leaf": pa.int64(), "id": pa.int64(), "vector": pa.list_(pa.float64())})
 
 
@@ -132,20 +134,22 @@ def _nearest_in_leaf(k: int):
 
     def nearest(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         ids, asked = vectors.column("id").to_numpy(), queries.column("id").to_numpy()
-        out = []
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(ids) and len(asked):
             stored, wanted = _matrix(vectors.column("vector")), _matrix(queries.column("vector"))
-            for query, vector in zip(asked, wanted):
-                scores = np.einsum("ij,j->i", stored, vector)
-                if len(ids) > k:
-                    least = np.partition(scores, -k)[-k]
-                    best = np.flatnonzero(scores >= least)
-                else:
-                    best = np.arange(len(ids))
-                best = best[np.lexsort((ids[best], -scores[best]))[:k]]
-                out.append((np.full(len(best), query), ids[best], scores[best]))
-        parts = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(parts, names=["query", "id", "score"])
+            block = max(1, PAIRS_AT_ONCE // len(ids))
+            for start in range(0, len(asked), block):
+                # A pair's sum is the same to the last bit in every leaf, unlike that of a matrix product.
+                scores = np.einsum("ij,kj->ki", stored, wanted[start : start + block])
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else -np.inf
+                query, place = np.nonzero(scores >= least)
+                found, score = ids[place], scores[query, place]
+                if len(query) > k * len(scores):  # ties for the last place
+                    order = np.lexsort((found, -score, query))
+                    order = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+                    query, found, score = query[order], found[order], score[order]
+                out.append((asked[start + query], found, score))
+        return pa.table([np.concatenate(x) for x in zip(*out)], names=["query", "id", "score"])
 
     return nearest
 

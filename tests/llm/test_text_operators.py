@@ -333,6 +333,22 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_in_a_leaf_whose_queries_are_compared_in_blocks(monkeypatch):
+    monkeypatch.setattr(neighbours, "PAIRS_AT_ONCE", 250)
+    draw = np.random.default_rng(5)
+    table = lambda ids, vectors: pa.table({"id": ids, "vector": pa.array(vectors.tolist(), pa.list_(pa.float64()))})
+    asked, ids = np.arange(100, 133), draw.permutation(60)
+    queries, vectors = (draw.integers(-2, 3, size=(n, 3)).astype(float) for n in (33, 60))  # many ties
+    for held in (60, 5, 3, 0):
+        found = neighbours._nearest_in_leaf(5)(table(asked, queries), table(ids[:held], vectors[:held]))
+        expected = set()
+        for query, vector in zip(asked, queries):
+            scores = vectors[:held] @ vector
+            expected |= {(query, ids[i], scores[i]) for i in np.lexsort((ids[:held], -scores))[:5]}
+        assert found.num_rows == len(expected) and set(zip(*found.to_pydict().values())) == expected
+    assert neighbours._nearest_in_leaf(5)(table(asked[:0], queries[:0]), table(ids, vectors)).num_rows == 0
+
+
 def test_hits_are_ranked_before_they_are_shuffled(spark):
     vectors = np.random.default_rng(4).normal(size=(300, 4))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
