Batches: parse each batch's lines once (member_batch_run, text_log_run)

Symptom: Every batch read and parsed its member and payment lines twice, once for the rows and once for the rejected lines, and searched the payment table twice for the days that it touches.
Evidence: Over the 10-fold tables, 12,162,674 rows were read for 298,817 rows of output, and the stages for rejected lines parsed whole logs again.
Fix: Parsed lines wait on the executors' own disks until both tables are written, and go afterwards. The days of a batch are gathered in one aggregate and written once, with a mark for those that it holds now.
Effect: at 1 GB of input CPU 1759 -> 1436 s, shuffle 2.90 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.88 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7180 -> 5357 s, shuffle 20.62 -> 20.15 GB, spill 0.00 -> 0.00 GB, read 29.74 -> 35.25 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 1701 -> 1403 s, shuffle 2.90 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 5.88 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -17,7 +17,7 @@ from studyhall.plans.pipelines import HISTORY_SCHEMA
 from studyhall.sources import specs
 from studyhall.sources.catalog import insert_batch, replace_partitions, replace_snapshot, snapshot
 from studyhall.sources.loads import accepted, parse_lines, rejected, select_rows
-from studyhall.sources.tables import written
+from studyhall.sources.tables import computed_once, written
 
 REJECTS = "rejected_lines"
 # A name, phone or password with its value, also where the line breaks off.
@@ -40,12 +40,12 @@ def load_lines(lines: DataFrame, spec: specs.LogSpec, database: str, batch: str)
 
     Logs that grow keep the rows of all batches; complete lists replace the days or sites present.
     """
-    parsed = parse_lines(lines, spec)
-    if spec.appends:
-        insert_batch(accepted(parsed, spec), f"{database}.{spec.name}", batch, spec.partition_by)
-    else:
-        replace_partitions(accepted(parsed, spec), f"{database}.{spec.name}", spec.partition_by)
-    _store_rejects(parsed, spec, database, batch)
+    with computed_once(parse_lines(lines, spec)) as parsed:
+        if spec.appends:
+            insert_batch(accepted(parsed, spec), f"{database}.{spec.name}", batch, spec.partition_by)
+        else:
+            replace_partitions(accepted(parsed, spec), f"{database}.{spec.name}", spec.partition_by)
+        _store_rejects(parsed, spec, database, batch)
 
 
 def load_text_logs(spark: SparkSession, logs_dir: str, database: str, batch: str) -> DataFrame:
@@ -90,16 +90,16 @@ def _merge_payments(spark: SparkSession, database: str, batch: str) -> None:
     Days that the batch held when it was merged before count too, so payments that
     it no longer holds leave the history.
     """
-    payments = spark.table(f"{database}.{specs.PAYMENTS.name}")
-    held = payments.where(F.col("batch") == batch).select("uid", "dn", "dt").distinct()
+    day, payments = ["uid", "dn", "dt"], spark.table(f"{database}.{specs.PAYMENTS.name}")
     merged = f"{database}.merged_payment_days"
-    before = snapshot(spark, merged, T.StructType([*held.schema.fields, T.StructField("batch", T.StringType())]))
-    days = written(held.union(before.where(F.col("batch") == batch).select("uid", "dn", "dt")).distinct(), "payment-days")
-    touched = payments.join(days, ["uid", "dn", "dt"], "left_semi")
+    before = snapshot(spark, merged, T.StructType([*payments.select(*day).schema.fields, T.StructField("batch", T.StringType())]))
+    own = [rows.where(F.col("batch") == batch).select(*day, F.lit(held).alias("held")) for rows, held in ((payments, True), (before, False))]
+    days = written(own[0].union(own[1]).groupBy(*day).agg(F.max("held").alias("held")), "payment-days")
+    touched = payments.join(days, day, "left_semi")
     rows = member_plan.payment_days(touched, spark.table(f"{database}.{specs.VIP_LEVELS.name}"))
     name = f"{database}.payment_history"
     replace_snapshot(member_plan.merge_payment_day(snapshot(spark, name, HISTORY_SCHEMA), rows, days), name)
-    insert_batch(held, merged, batch)
+    insert_batch(days.where("held").select(*day), merged, batch)
 
 
 def member_batch(member_lines: DataFrame, payment_lines: DataFrame, database: str, batch: str, key: bytes) -> None:
@@ -108,10 +108,10 @@ def member_batch(member_lines: DataFrame, payment_lines: DataFrame, database: st
     VIP levels must be loaded before.  ``key`` (16, 24 or 32 bytes) encrypts
     member lines in the profile table and must stay the same for all batches.
     """
-    parsed = parse_lines(member_lines, specs.MEMBERS)
-    rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns]).drop("_reason")
-    _merge_profiles(rows, database, key)
-    _store_rejects(parsed, specs.MEMBERS, database, batch)
+    with computed_once(parse_lines(member_lines, specs.MEMBERS)) as parsed:
+        rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns]).drop("_reason")
+        _merge_profiles(rows, database, key)
+        _store_rejects(parsed, specs.MEMBERS, database, batch)
     load_lines(payment_lines, specs.PAYMENTS, database, batch)
     _merge_payments(payment_lines.sparkSession, database, batch)
 

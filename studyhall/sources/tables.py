@@ -10,8 +10,10 @@ text (partition discovery would otherwise turn ``20240311`` into an int).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,3 +128,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several uses within the block, computed by the first of them.
+
+    Its rows wait on the executors' own disks, take none of their memory and go after the
+    block.  Unlike :func:`written`, nothing reaches the shared folders, where raw lines mustn't lie.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield held
+    finally:
+        held.unpersist()

@@ -63,3 +63,20 @@ def spark() -> SparkSession:
 def scratch() -> str:
     """A new folder for one test's written tables."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def count_reads(spark):
+    """Function that gives rows and a counter of how often one of them was read."""
+
+    def counted(df):
+        reads = spark.sparkContext.accumulator(0)
+
+        def passed(parts):
+            for part in parts:
+                reads.add(part.num_rows)
+                yield part
+
+        return df.mapInArrow(passed, df.schema), reads
+
+    return counted

@@ -113,6 +113,21 @@ def test_lists_are_replaced_and_corrected_batches_leave_nothing_behind(spark, da
     assert sorted(map(tuple, history.collect())) == [(1, 6, "2024-01-02", "2024-01-03"), (1, 7, "2024-01-03", "9999-12-31")]
 
 
+def test_lines_of_a_batch_are_read_once(spark, database, count_reads):
+    batches.load_lines(_lines(spark, [{"vip_id": "1", "vip_level": "gold", "dn": "a"}]), specs.VIP_LEVELS, database, "all")
+    pay = {"uid": "1", "vip_id": "1", "paymoney": "5", "dt": "20240101", "dn": "a"}
+    no_day, no_site = ({k: v for k, v in pay.items() if k != gone} for gone in ("dt", "dn"))
+    members, members_read = count_reads(_lines(spark, [{"uid": "1", "dt": "20240101", "dn": "a"}, {"uid": "2"}, "{"]))
+    payments, payments_read = count_reads(_lines(spark, [pay, pay, no_day, no_site, "{"]))
+    for times in (1, 2):
+        batches.member_batch(members, payments, database, "one", KEY)
+        assert (members_read.value, payments_read.value) == (3 * times, 5 * times)
+        days = spark.table(f"{database}.merged_payment_days").select("uid", "dn", "dt")
+        assert set(map(tuple, days.collect())) == {(1, "a", "20240101"), (1, "a", None), (1, None, "20240101")} and days.count() == 3
+        assert [(r.uid, int(r.paymoney)) for r in spark.table(f"{database}.payment_history").collect()] == [(1, 10)]
+        assert [spark.table(f"{database}.rejected_lines_{s.source}").count() for s in (specs.MEMBERS, specs.PAYMENTS)] == [1, 1]
+
+
 def test_rejected_lines_hide_personal_values(spark):
     # Made-up values in broken lines.
     lines = _lines(spark, ['{"uid":"1","phone":"13800000001","fullname":"A \\"B\\" C","qq":"5"', '{"phone": 13800000001,"password":"secr'])
