@@ -23,7 +23,7 @@ from studyhall.plans.pipelines import HISTORY_SCHEMA
 from studyhall.sources import specs
 from studyhall.sources.catalog import checked_name
 from studyhall.sources.loads import accepted, parse_lines, rejected, select_rows
-from studyhall.sources.tables import read_table, replace_values, table_path, write_table, written
+from studyhall.sources.tables import computed_once, read_table, replace_values, table_path, write_table, written
 
 MEMBER = member_plan.MEMBER
 PARTS = 64
@@ -150,9 +150,7 @@ def add_profile_lines(lines: DataFrame, warehouse: str, batch: str, key: bytes)
     Each batch keeps its lines in a folder of its own, so they are written once and not
     again with every later batch.
     """
-    spark, parsed = lines.sparkSession, parse_lines(lines, specs.MEMBERS)
-    _store_rejects(parsed, specs.MEMBERS, warehouse, batch)
-    rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns]).drop("_reason")
+    spark = lines.sparkSession
     valid = F.col("dt").rlike("^[0-9]{8}$") & yyyymmdd_to_iso("dt").try_cast("date").isNotNull() & (F.length("dt") == 8)
 
     def stored(name: str, parts: Collection[int]) -> DataFrame:
@@ -160,12 +158,16 @@ def add_profile_lines(lines: DataFrame, warehouse: str, batch: str, key: bytes)
         return sealed.select(F.aes_decrypt("sealed_line", F.lit(key)).cast("string").alias("line"), *specs.MEMBERS.columns)
 
     own = f"{PROFILE_DAYS}/batch={checked_name(batch)}"
-    days = _greatest(stored(own, range(PARTS)).union(rows.where(valid))).hint("rebalance", "part")
-    # Encrypted text can't be compressed, so lines are encrypted where they are written.
-    sealed = days.withColumn("sealed_line", F.aes_encrypt("line", F.lit(key))).select(*PROFILE_SCHEMA.names)
-    write_table(sealed, warehouse, own, ("part",), mode="replace", dealt=True)
+    with computed_once(parse_lines(lines, specs.MEMBERS)) as parsed:
+        _store_rejects(parsed, specs.MEMBERS, warehouse, batch)
+        rows = select_rows(parsed, lambda r: r["_reason"].isNull(), ["line", *specs.MEMBERS.columns]).drop("_reason")
+        days = _greatest(stored(own, range(PARTS)).union(rows.where(valid))).hint("rebalance", "part")
+        # Encrypted text can't be compressed, so lines are encrypted where they are written.
+        sealed = days.withColumn("sealed_line", F.aes_encrypt("line", F.lit(key))).select(*PROFILE_SCHEMA.names)
+        write_table(sealed, warehouse, own, ("part",), mode="replace", dealt=True)
     parts = _parts(_stored(spark, warehouse, own, PROFILE_SCHEMA, range(PARTS)))
-    history = profile_versions(_greatest(stored(PROFILE_DAYS, parts)).drop("line"))
+    # A batch has one line per member and day, so the lines can be dealt by member at once, as the versions need them.
+    history = profile_versions(_greatest(stored(PROFILE_DAYS, parts).repartition(*MEMBER)).drop("line"))
     write_table(history.select(*VERSION_COLUMNS, "part"), warehouse, PROFILE_HISTORY, ("part",), mode="replace")
 
 

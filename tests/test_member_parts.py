@@ -86,6 +86,17 @@ def test_profile_versions_for_any_batches(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rejected_lines").count() == 1
 
 
+def test_profile_lines_are_read_once(spark, scratch, count_reads):
+    twice = {"uid": "1", "dn": "a", "dt": "20240101", "qq": "1"}
+    lines, reads = count_reads(_lines(spark, [twice, twice, {"uid": "1", "dt": "20240101"}, {"dt": "20240102"}, {"uid": "2"}, "{"]))
+    for times in (1, 2):
+        parts.add_profile_lines(lines, scratch, "one", KEY)
+        assert reads.value == 6 * times
+        got = parts.read_profile_history(spark, scratch).select("uid", "dn", "start_time").collect()
+        assert sorted(map(str, map(tuple, got))) == ["(0, None, '2024-01-02')", "(1, 'a', '2024-01-01')", "(1, None, '2024-01-01')"]
+        assert spark.read.parquet(f"{scratch}/rejected_lines").count() == 1
+
+
 def test_lines_of_earlier_batches_stay_in_their_files(spark, scratch):
     member = lambda day, **more: {"uid": "1", "dn": "a", "dt": day, **more}
     parts.add_profile_lines(_lines(spark, [member("20240101", qq="1"), member("20240102", qq="2")]), scratch, "one", KEY)
